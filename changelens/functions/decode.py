@@ -86,6 +86,7 @@ def parse_payloads(
     strict: bool = False,
     flatten: bool = True,
     with_corrupt: bool = False,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Parse the JSON text column against the event schema (or the named fields).
 
@@ -93,7 +94,8 @@ def parse_payloads(
     damaged payload (strict needs the full schema, since damage in any field
     counts). With ``with_corrupt`` a boolean ``corrupt`` column tells whether
     the value is not one JSON object or some present field does not fit.
-    Every input row is kept, so the row count never changes.
+    Every input row is kept, so the row count never changes. ``schema`` parses
+    other top-level fields with the same rules.
 
     The parse result passes through a one-element ``explode``: without that
     barrier the optimizer copies the ``from_json`` call into every predicate
@@ -101,7 +103,7 @@ def parse_payloads(
     """
     if (strict or with_corrupt) and fields is not None:
         raise ValueError("strict parsing and the corrupt flag check every field; do not restrict the fields")
-    schema = sub_schema(fields)
+    schema = schema if schema is not None else sub_schema(fields)
     tcol = F.col(text)
     probe = F.struct(parse_struct(tcol, schema).alias("p"), object_shaped(tcol).alias("s"))
     out = df.withColumn("_parse", F.explode(F.array(probe)))
@@ -116,3 +118,13 @@ def parse_payloads(
     else:
         fields_out = [F.when(keep, parsed.dropFields(CORRUPT_FIELD)).alias("event")]
     return out.select(*cols, *fields_out, *extra)
+
+
+def top_level_keys(text: Column) -> Column:
+    """Top-level keys of a value that is one JSON object; null for anything else."""
+    return F.when(object_shaped(text), F.json_object_keys(text))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one JSON object (white space around it allowed)."""
+    return F.coalesce(top_level_keys(text).isNotNull(), F.lit(False))
