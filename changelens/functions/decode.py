@@ -120,11 +120,20 @@ def parse_payloads(
     return out.select(*cols, *fields_out, *extra)
 
 
-def top_level_keys(text: Column) -> Column:
-    """Top-level keys of a value that is one JSON object; null for anything else."""
-    return F.when(object_shaped(text), F.json_object_keys(text))
+_PROBE_SCHEMA = T.StructType([T.StructField("_probe", T.StringType())])
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (white space around it allowed)."""
-    return F.coalesce(top_level_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one JSON object (white space around it allowed).
+
+    The probe schema has a single string field, which fits any JSON value, so
+    the parser marks a record corrupt only when it is not valid JSON or not
+    an object.
+    """
+    probe = parse_struct(text, _PROBE_SCHEMA)
+    return F.coalesce(object_shaped(text) & probe[CORRUPT_FIELD].isNull(), F.lit(False))
+
+
+def top_level_keys(text: Column) -> Column:
+    """Top-level keys of a value that is one JSON object; null for anything else."""
+    return F.when(is_json_object(text), F.json_object_keys(text))
