@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.functions.predicates import is_human
-from changelens.functions.timecols import event_time, truncate
+from changelens.functions.timecols import MICROS, event_time, truncate
+from changelens.operators.scans import prior_max
 from changelens.operators.windows import sliding_counts, tumbling_counts
 from changelens.sources.events import parsed_events
 
@@ -63,3 +64,52 @@ def wiki_type_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = human.where(F.col("wiki").isNotNull() & F.col("timestamp").isNotNull())
     hour = truncate(event_time("timestamp"), 3600).alias("hour_start")
     return timed.groupBy("wiki", "type", hour).agg(F.count(F.lit(1)).alias("count"))
+
+
+# Allowed lateness of the bounded-delay event-time counts.
+LATE_DELAY_S = 600
+
+
+def late_drop_counts(human: DataFrame, delay_s: int = LATE_DELAY_S, batch_s: int = BATCH_S,
+                     length_s: int = WINDOW_S, slide_s: int = SLIDE_S) -> DataFrame:
+    """Event-time sliding counts as a stream with a bounded delay would keep them.
+
+    Records arrive in ``batch_s``-second micro-batches of record time. The
+    watermark used for a batch is the greatest event time of all earlier
+    batches minus ``delay_s``; a row still counts in its windows that end
+    after the watermark and is dropped from those that end at or before it.
+    Rows are first counted per (batch, event-time pane, type), so the window
+    expansion works on pane counts.
+    """
+    rows = human.select(truncate("record_time", batch_s).alias("batch"), "type",
+                        event_time("timestamp").alias("event_time"))
+    batches = rows.groupBy("batch").agg(F.max("event_time").alias("_max_et"))
+    batches = batches.withColumn("_day", F.date_trunc("day", "batch"))
+    batches = prior_max(batches, [], "_day", "batch", "_max_et", "_seen")
+    watermark = F.timestamp_micros(F.unix_micros("_seen") - delay_s * MICROS)
+    batches = batches.select("batch", watermark.alias("watermark"))
+    panes = rows.groupBy("batch", truncate("event_time", slide_s).alias("pane"), "type").agg(
+        F.count(F.lit(1)).alias("n")
+    ).join(batches, "batch", "left")
+    per_window = length_s // slide_s
+    pane_us = F.unix_micros("pane")
+    starts = F.explode(F.sequence(pane_us - (per_window - 1) * slide_s * MICROS, pane_us, F.lit(slide_s * MICROS)))
+    expanded = panes.select("type", "n", "watermark", starts.alias("_start_us"))
+    end_us = F.col("_start_us") + length_s * MICROS
+    late = F.col("watermark").isNotNull() & (end_us <= F.unix_micros("watermark"))
+    out = expanded.groupBy("_start_us", "type").agg(
+        F.sum(F.when(~late, F.col("n")).otherwise(0)).cast("long").alias("count"),
+        F.sum(F.when(late, F.col("n")).otherwise(0)).cast("long").alias("dropped_rows"),
+    )
+    return out.select(
+        F.timestamp_micros("_start_us").alias("window_start"),
+        F.timestamp_micros(F.col("_start_us") + length_s * MICROS).alias("window_end"),
+        "type", "count", "dropped_rows",
+    )
+
+
+def watermark_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-time sliding counts with a 10-minute allowed delay: per window and
+    type, the rows kept and the late rows dropped by the watermark."""
+    human = human_rows(spark, data_dir, "timestamp").where(F.col("timestamp").isNotNull())
+    return late_drop_counts(human)
