@@ -122,11 +122,14 @@ class JdbcBatchWriter:
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
             meta = conn.getMetaData()
-            tables = meta.getTables(None, None, self.table.upper(), None)
-            exists = tables.next()
-            tables.close()
+            exists = False
+            for name in {self.table, self.table.upper(), self.table.lower()}:
+                found = meta.getTables(None, None, name, None)
+                exists = exists or found.next()
+                found.close()
             if exists:
-                stmt = conn.prepareStatement(f"DELETE FROM {self.table} WHERE {BATCH_COL} = ?")
+                # Spark's JDBC writer creates columns with quoted names.
+                stmt = conn.prepareStatement(f'DELETE FROM {self.table} WHERE "{BATCH_COL}" = ?')
                 stmt.setLong(1, batch_id)
                 stmt.executeUpdate()
                 stmt.close()
