@@ -65,7 +65,7 @@ def pipeline(seed: int = 7) -> Pipeline:
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_v" for c in CATEGORICAL], outputCol="features",
                                 handleInvalid="keep")
-    model = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed)
+    model = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 

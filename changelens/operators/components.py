@@ -40,19 +40,39 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(leaves.unionByName(centres))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint to the shared checkpoint folder, computing the frame once."""
+    df.persist()
+    out = df.checkpoint()
+    df.unpersist()
+    return out
+
+
+def is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge joins a leaf to its only centre and no node is both.
+
+    Star forests are exactly the fixed points of the two rounds, so this is
+    the exact convergence test, computed with one aggregation.
+    """
+    roles = edges.select(F.col("u").alias("node"), F.lit(0).alias("leaf")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(1).alias("leaf"))
+    )
+    per_node = roles.groupBy("node").agg(F.sum("leaf").alias("as_leaf"), F.count(F.lit(1)).alias("n"))
+    bad = per_node.where((F.col("as_leaf") > 1) | ((F.col("as_leaf") == 1) & (F.col("n") > 1)))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, u: str = "u", v: str = "v", max_rounds: int = 100) -> DataFrame:
     """Component of every node that has an edge: ``node, component`` where the
     component is the smallest node id in it. Ids must be orderable (longs are
     cheapest); self-loops mark isolated nodes."""
     graph = edges.select(F.col(u).alias("u"), F.col(v).alias("v"))
     nodes = graph.select(F.col("u").alias("node")).unionByName(graph.select(F.col("v").alias("node"))).distinct()
-    current = _canonical(graph).checkpoint()
+    current = materialize(_canonical(graph))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        if is_star_forest(current):
             break
+        current = materialize(_small_star(_large_star(current)))
     else:
         raise RuntimeError("connected components did not converge")
     # A converged edge list is a set of stars (leaf, centre) with the centre the

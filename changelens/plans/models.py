@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from changelens.functions.decode import is_json_object, parse_payloads
 from changelens.functions.predicates import is_human
 from changelens.operators import classifier
-from changelens.operators.components import connected_components
+from changelens.operators.components import connected_components, materialize
 from changelens.session import checkpoint_dir
 from changelens.sources.events import parse_records, record_texts
 from changelens.sources.tables import read_records
@@ -23,10 +23,10 @@ def coedit_edges(human_edits: DataFrame) -> DataFrame:
     users are linked through a page they both edited, without listing every
     pair of its editors.
     """
-    pairs = human_edits.select("user", "wiki", "title").distinct()
-    users = pairs.select("user").distinct().withColumn("uid", F.monotonically_increasing_id() * 2)
-    pages = pairs.select("wiki", "title").distinct().withColumn("pid", F.monotonically_increasing_id() * 2 + 1)
-    users, pages = users.checkpoint(), pages.checkpoint()
+    pairs = materialize(human_edits.select("user", "wiki", "title").distinct())
+    users = materialize(pairs.select("user").distinct().withColumn("uid", F.monotonically_increasing_id() * 2))
+    pages = materialize(pairs.select("wiki", "title").distinct()
+                        .withColumn("pid", F.monotonically_increasing_id() * 2 + 1))
     edges = pairs.join(users, "user").join(pages, ["wiki", "title"]).select(F.col("uid").alias("u"), F.col("pid").alias("v"))
     return users, edges
 

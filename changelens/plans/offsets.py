@@ -47,8 +47,12 @@ def distinct_records(records: DataFrame, *cols: str) -> DataFrame:
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose time lags more than 60 s behind an earlier record of the partition."""
-    recs = distinct_records(read_records(spark, data_dir), "timestamp")
-    recs = recs.withColumn("_block", F.floor(F.col("offset") / OFFSET_BLOCK))
+    recs = read_records(spark, data_dir).select(
+        "partition", "offset", "timestamp", F.floor(F.col("offset") / OFFSET_BLOCK).alias("_block")
+    )
+    # One shuffle clusters the records by (partition, block); the copies are
+    # dropped and the in-block scan runs within that clustering.
+    recs = recs.repartition("partition", "_block").dropDuplicates(["partition", "_block", "offset"])
     scanned = prior_max(recs, ["partition"], "_block", "offset", "timestamp", "prior_max")
     behind = seconds_between("prior_max", "timestamp")
     out = scanned.withColumn("behind_s", behind).where(F.col("behind_s") > OUT_OF_ORDER_S)
