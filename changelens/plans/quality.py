@@ -182,21 +182,29 @@ def inferred_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return types.select("window_start", _batch_end(), "field", "data_type")
 
 
-def batch_inferred_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per 5-second batch with a bot field, non-bot events per type under the
-    batch's inferred schema.
+def inferred_type_counts(records: DataFrame, batch_col: str = "window_start") -> DataFrame:
+    """Non-bot events per batch and type under each batch's inferred schema
+    (records as given by ``batch_records``).
 
     Under inference a string "false" and JSON false both compare equal to
     false, and a numeric type 142 equals "142", so values are compared through
     their text; a batch without any bot field yields no counts.
     """
-    records = _inferred(spark, data_dir).where(F.col("record").isNotNull())
+    objects = records.where(F.col("record").isNotNull())
     bot = F.try_variant_get(F.col("record"), "$.bot", "string")
     typ = F.try_variant_get(F.col("record"), "$.type", "string")
-    rows = records.select("window_start", bot.alias("bot"), typ.alias("type"),
-                          F.array_contains(F.map_keys(F.col("record").cast("map<string,variant>")), "bot").alias("_has_bot"))
-    present = rows.groupBy("window_start").agg(F.bool_or("_has_bot").alias("_usable"))
-    kept = rows.where((F.col("bot").try_cast("boolean") == F.lit(False)) & F.col("type").isNotNull() & (F.col("type") != "142"))
-    counts = kept.groupBy("window_start", "type").agg(F.count(F.lit(1)).alias("count"))
-    out = counts.join(present.where("_usable"), "window_start", "left_semi")
-    return out.select("window_start", _batch_end(), "type", "count")
+    keys = F.map_keys(F.col("record").cast("map<string,variant>"))
+    rows = objects.select(batch_col, bot.alias("bot"), typ.alias("type"), F.array_contains(keys, "bot").alias("_has_bot"),
+                          F.array_contains(keys, "type").alias("_has_type"))
+    present = rows.groupBy(batch_col).agg((F.bool_or("_has_bot") & F.bool_or("_has_type")).alias("_usable"))
+    kept = rows.where((F.col("bot").try_cast("boolean") == F.lit(False)) & F.col("type").isNotNull()
+                      & (F.col("type") != "142"))
+    counts = kept.groupBy(batch_col, "type").agg(F.count(F.lit(1)).alias("count"))
+    return counts.join(present.where("_usable"), batch_col, "left_semi")
+
+
+def batch_inferred_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 5-second batch with bot and type fields, non-bot events per type under
+    the batch's inferred schema, as the original windowed job counted them."""
+    counts = inferred_type_counts(_inferred(spark, data_dir))
+    return counts.select("window_start", _batch_end(), "type", "count")

@@ -62,7 +62,8 @@ def after_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     optimizer sees it small and as a shuffle join otherwise.
     """
     joined = records.join(positions, "partition", "left")
-    return joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
+    kept = joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
+    return kept.select(*records.columns)
 
 
 def read_latest(

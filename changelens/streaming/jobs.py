@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from changelens.functions.predicates import is_human
+from changelens.operators.batches import inferred_batch_counts
+from changelens.sources.inference import infer_batch
 from changelens.functions.timecols import event_time
 from changelens.schemas import SSE_CHUNK_SCHEMA
 from changelens.sources.events import parse_records
@@ -215,3 +217,18 @@ def user_sessions_job(spark: SparkSession, source: str, output: str, checkpoint:
         F.count(F.lit(1)).alias("events"),
     ).drop("s")
     return for_each_batch(sessions, ParquetBatchWriter(output), checkpoint, "append", trigger)
+
+
+def inferred_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",
+                        trigger: dict | None = None, **kafka: str) -> StreamingQuery:
+    """The original per-micro-batch counter: each batch's payloads are read with
+    a schema inferred from that batch alone, batches without ``bot`` or
+    ``type`` give no counts, and non-bot counts per type are written per
+    batch id."""
+    stream = read_earliest(spark, stream_path(source) if fmt != "kafka" else source, fmt=fmt, **kafka)
+    values = stream.select(F.col("value").cast("string").alias("value")).where(F.col("value").isNotNull())
+
+    def per_batch(batch: DataFrame) -> DataFrame:
+        return inferred_batch_counts(infer_batch(batch.sparkSession, batch))
+
+    return for_each_batch(values, ParquetBatchWriter(output), checkpoint, "append", trigger, transform=per_batch)
