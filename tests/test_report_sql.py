@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from changelens.plans import activity, capture, history, offsets, quality, type_counts
+from changelens.plans import activity, capture, history, maintenance, models, offsets, quality, type_counts
 from changelens.plans import sql as report_sql
 from tests.compare import diff, duck, duck_rows, spark_rows
 
-MODULES = (type_counts, activity, history, offsets, capture, quality)
+MODULES = (type_counts, activity, history, offsets, capture, quality, maintenance, models)
 
 
 def report(name):
