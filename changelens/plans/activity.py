@@ -308,3 +308,19 @@ def stratified_event_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _non_null(_events(spark, data_dir, "wiki", "user", "title"), "wiki")
     kept = bernoulli_by_key(df, ["partition", "offset"], SAMPLE_FRACTION, SAMPLE_SEED)
     return kept.dropDuplicates(["partition", "offset"]).select("partition", "offset", "wiki", "type", "user", "title")
+
+
+def wiki_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wiki and UTC day of event time, one dashboard row: all parsed events,
+    human and bot-flagged events, distinct human users, human edits and page
+    creations."""
+    df = _with_day(_non_null(_events(spark, data_dir, "wiki", "user", "timestamp", human=False), "wiki", "timestamp"))
+    human = is_human()
+    return df.groupBy("wiki", "day").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(human).alias("human_events"),
+        F.count_if(F.col("bot") == F.lit(True)).alias("bot_events"),
+        F.countDistinct(F.when(human, F.col("user"))).alias("human_editors"),
+        F.count_if(human & (F.col("type") == "edit")).alias("human_edits"),
+        F.count_if(human & (F.col("type") == "new")).alias("human_creations"),
+    )

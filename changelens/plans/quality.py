@@ -42,11 +42,14 @@ def lenient_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return lenient_events(read_records(spark, data_dir))
 
 
-def quarantine_reasons(records: DataFrame) -> DataFrame:
-    """Every distinct record with ``reason`` null for a good record, else the first
-    failed check: null_value, not_object, bad_field, missing_field."""
-    recs = distinct_records(records, "value")
-    texts = recs.select("partition", "offset", F.make_valid_utf8(F.col("value").cast("string")).alias("json"))
+def quarantine_reasons(records: DataFrame, distinct: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every record (once per (partition, offset) unless ``distinct`` is false)
+    with ``reason`` null for a good record, else the first failed check:
+    null_value, not_object, bad_field, missing_field. A kept ``timestamp``
+    column is renamed ``record_time``."""
+    recs = distinct_records(records, "value", *keep) if distinct else records.select("partition", "offset", "value", *keep)
+    kept = [F.col(c).alias("record_time") if c == "timestamp" else F.col(c) for c in keep]
+    texts = recs.select("partition", "offset", *kept, F.make_valid_utf8(F.col("value").cast("string")).alias("json"))
     parsed = parse_payloads(texts, "json", with_corrupt=True)
     reason = (
         F.when(F.col("json").isNull(), "null_value")
@@ -59,8 +62,10 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
 
 def parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad records, one per (partition, offset), with the reason they failed."""
-    rows = quarantine_reasons(read_records(spark, data_dir))
-    return rows.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+    # Copies share their value and so their reason: only bad rows are de-duplicated.
+    rows = quarantine_reasons(read_records(spark, data_dir), distinct=False)
+    bad = rows.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+    return bad.dropDuplicates(["partition", "offset"])
 
 
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,3 +213,19 @@ def batch_inferred_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     the batch's inferred schema, as the original windowed job counted them."""
     counts = inferred_type_counts(_inferred(spark, data_dir))
     return counts.select("window_start", _batch_end(), "type", "count")
+
+
+def decode_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival, records by decode outcome: good, or the first failed
+    check (null value, not a JSON object, mistyped field, missing bot or type),
+    with the share of records that are not good. Repeats count."""
+    rows = quarantine_reasons(read_records(spark, data_dir), distinct=False, keep=("timestamp",))
+    out = rows.groupBy(truncate("record_time", 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("reason").isNull()).alias("good"),
+        F.count_if(F.col("reason") == "null_value").alias("null_values"),
+        F.count_if(F.col("reason") == "not_object").alias("not_objects"),
+        F.count_if(F.col("reason") == "bad_field").alias("bad_fields"),
+        F.count_if(F.col("reason") == "missing_field").alias("missing_fields"),
+    )
+    return out.withColumn("bad_share", ((F.col("records") - F.col("good")) / F.col("records")).cast("double"))

@@ -23,19 +23,15 @@ NOW = {"availableNow": True}
 FAR = 10**9  # seconds after 2024-01-01: a record that closes every window
 
 
-def _source(spark, tmp_dir, sentinel_user="zz-closing-user"):
-    src = os.path.join(tmp_dir, "src")
+def _run_two_batches(job, spark, tmp_dir, **kw):
+    """Run the job on the sample, stop, add a far-future record and resume on
+    the same checkpoint, which closes every window."""
+    out, ck, src = (os.path.join(tmp_dir, n) for n in ("out", "ck", "src"))
     read_records(spark, scale_dir("odd")).write.parquet(os.path.join(src, "b0"))
-    closing = [envelope(FAR, "edit", 10**7, user=sentinel_user, wiki="zz-closing-wiki")]
+    job(spark, src + "/*", out, ck, trigger=NOW, **kw).awaitTermination()
+    closing = [envelope(FAR, "edit", 10**7, user="zz-closing-user", wiki="zz-closing-wiki")]
     spark.createDataFrame(closing, ENVELOPE_SCHEMA).write.parquet(os.path.join(src, "b1"))
-    return src + "/*"
-
-
-def _run_two_batches(job, spark, tmp_dir, **kw):
-    out, ck = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ck")
-    src = _source(spark, tmp_dir)
-    q = job(spark, src, out, ck, trigger=NOW, **kw)
-    q.awaitTermination()
+    job(spark, src + "/*", out, ck, trigger=NOW, **kw).awaitTermination()
     return spark.read.parquet(out).drop("batch_id")
 
 
