@@ -137,3 +137,15 @@ def is_json_object(text: Column) -> Column:
 def top_level_keys(text: Column) -> Column:
     """Top-level keys of a value that is one JSON object; null for anything else."""
     return F.when(is_json_object(text), F.json_object_keys(text))
+
+
+def parse_events(df: DataFrame, text: str = "value", strict: bool = False) -> DataFrame:
+    """Parse the text column against the fixed event schema into a struct column
+    ``data`` (all 18 fields, structs nested); rows are never dropped."""
+    return parse_payloads(df, text, strict=strict, flatten=False).withColumnRenamed("event", "data")
+
+
+def flatten_event(df: DataFrame, struct_col: str = "data") -> DataFrame:
+    """Lift the event struct's 18 fields to columns; the inner structs stay nested."""
+    others = [c for c in df.columns if c != struct_col]
+    return df.select(*others, f"{struct_col}.*")

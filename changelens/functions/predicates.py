@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Event type that the counting job has always left out, compared exactly.
@@ -59,3 +59,13 @@ def strip_space(col: str) -> Column:
 def is_bot_name(user: str = "user") -> Column:
     """True when the user name, without surrounding white space and lower-cased, ends with 'bot'."""
     return F.lower(strip_space(user)).endswith("bot")
+
+
+def exclude_bots(df: DataFrame, bot: str = "bot") -> DataFrame:
+    """Keep rows whose bot flag is false; a null or unparsable flag is dropped."""
+    return df.where(F.col(bot).cast("string").try_cast("boolean") == F.lit(False))
+
+
+def exclude_types(df: DataFrame, type_col: str = "type", excluded: Iterable[str] = DEFAULT_EXCLUDED_TYPES) -> DataFrame:
+    """Drop rows of the excluded types (exact text), and rows without a type."""
+    return df.where(kept_type(type_col, excluded))

@@ -74,3 +74,11 @@ def batch_field_types(records: DataFrame, batch_col: str) -> DataFrame:
         batch_col, F.lit(CORRUPT_RECORD).alias("field"), F.lit("string").alias("data_type")
     )
     return types.unionByName(corrupt)
+
+
+def schema_report(batch: DataFrame) -> DataFrame:
+    """One batch's top-level fields and the types its JSON reader inferred, as a
+    table (field, data_type) instead of log lines."""
+    spark = batch.sparkSession
+    rows = [(f.name, f.dataType.simpleString()) for f in batch.schema.fields]
+    return spark.createDataFrame(rows, "field string, data_type string")

@@ -135,7 +135,7 @@ def raw_archive_job(spark: SparkSession, source: str, path: str, checkpoint: str
     """
     src = stream_path(source) if fmt != "kafka" else source
     stream = read_earliest(spark, src, fmt=fmt, max_files_per_trigger=max_files_per_trigger, **kafka)
-    return write_archive(stream.transform(transform), path, checkpoint, archive_fmt, trigger)
+    return write_archive(transform_stream(stream, transform), path, checkpoint, archive_fmt, trigger)
 
 
 class IngestProgress(StreamingQueryListener):
@@ -232,3 +232,8 @@ def inferred_counts_job(spark: SparkSession, source: str, output: str, checkpoin
         return inferred_batch_counts(infer_batch(batch.sparkSession, batch))
 
     return for_each_batch(values, ParquetBatchWriter(output), checkpoint, "append", trigger, transform=per_batch)
+
+
+def transform_stream(df: DataFrame, fn: Callable[[DataFrame], DataFrame] = identity) -> DataFrame:
+    """The slot for a row transform between a source and its sink; the identity by default."""
+    return df.transform(fn)

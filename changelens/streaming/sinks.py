@@ -155,3 +155,20 @@ def for_each_batch(df: DataFrame, writer: Callable[[DataFrame, int], None], chec
 
     ws = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(run)
     return _trigger(ws, trigger).start()
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
+               column_types: str | None = None) -> None:
+    """Append a batch DataFrame to a SQL table over JDBC; credentials come from the caller."""
+    writer = df.write.mode("append")
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    writer.jdbc(url, table, properties=properties)
+
+
+def transform_batches(df: DataFrame, fn: Callable[[DataFrame], DataFrame],
+                      sink: Callable[[DataFrame, int], None], checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Run batch logic on each micro-batch, including logic that looks at the
+    batch's own schema, and hand the result to a batch writer."""
+    return for_each_batch(df, sink, checkpoint, "append", trigger, transform=fn)
