@@ -186,10 +186,9 @@ def consume_and_commit_job(spark: SparkSession, records: DataFrame, commits_path
     pending = unconsumed(records, commits, group)
     process(pending)
     ends = end_positions(pending).withColumnRenamed("next_offset", "committed_offset")
-    base = commits.agg(F.coalesce(F.max("commit_id"), F.lit(0)).alias("_base"))
+    base = commits.agg(F.coalesce(F.max("commit_id"), F.lit(0))).first()[0]
     # One row per topic partition: the numbering window stays small.
-    rows = ends.withColumn("_k", F.lit(0)).join(base.withColumn("_k", F.lit(0)), "_k")
-    rows = rows.withColumn("commit_id", F.col("_base") + F.row_number().over(Window.orderBy("partition")))
+    rows = ends.withColumn("commit_id", F.lit(base) + F.row_number().over(Window.orderBy("partition")))
     new_commits = rows.select(
         F.col("commit_id").cast("long"), F.lit(group).alias("consumer_group"), F.lit(topic).alias("topic"),
         F.col("partition").cast("int"), F.col("committed_offset").cast("long"),

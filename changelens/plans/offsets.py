@@ -75,8 +75,10 @@ def ingest_progress_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def burst_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes of arrival with more than five times the median records per minute."""
     minutes = minute_counts(read_records(spark, data_dir))
-    median = minutes.agg(F.median("records").cast("double").alias("median_records")).withColumn("_k", F.lit(0))
-    out = minutes.withColumn("_k", F.lit(0)).join(median, "_k")
+    # One row per minute of the span: the median over all of them is a window
+    # over a table bounded by the time span, not by the record count.
+    median = F.median("records").over(Window.partitionBy()).cast("double")
+    out = minutes.withColumn("median_records", median)
     return out.where(F.col("records") > BURST_FACTOR * F.col("median_records")).select(
         "minute_start", "records", "median_records"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.functions.predicates import is_human
-from changelens.functions.timecols import MICROS, event_time, truncate
+from changelens.functions.timecols import MICROS, event_time, truncate, utc_day
 from changelens.operators.scans import prior_max
 from changelens.operators.windows import sliding_counts, tumbling_counts
 from changelens.sources.events import parsed_events
@@ -83,14 +83,17 @@ def late_drop_counts(human: DataFrame, delay_s: int = LATE_DELAY_S, batch_s: int
     """
     rows = human.select(truncate("record_time", batch_s).alias("batch"), "type",
                         event_time("timestamp").alias("event_time"))
-    batches = rows.groupBy("batch").agg(F.max("event_time").alias("_max_et"))
-    batches = batches.withColumn("_day", F.date_trunc("day", "batch"))
+    # The pane counts carry each pane's latest event time, so the batch maxima
+    # come from them and the payloads are parsed once.
+    panes = rows.groupBy("batch", truncate("event_time", slide_s).alias("pane"), "type").agg(
+        F.count(F.lit(1)).alias("n"), F.max("event_time").alias("_pane_max")
+    )
+    batches = panes.groupBy("batch").agg(F.max("_pane_max").alias("_max_et"))
+    batches = batches.withColumn("_day", utc_day("batch"))
     batches = prior_max(batches, [], "_day", "batch", "_max_et", "_seen")
     watermark = F.timestamp_micros(F.unix_micros("_seen") - delay_s * MICROS)
     batches = batches.select("batch", watermark.alias("watermark"))
-    panes = rows.groupBy("batch", truncate("event_time", slide_s).alias("pane"), "type").agg(
-        F.count(F.lit(1)).alias("n")
-    ).join(batches, "batch", "left")
+    panes = panes.join(batches, "batch", "left")
     per_window = length_s // slide_s
     pane_us = F.unix_micros("pane")
     starts = F.explode(F.sequence(pane_us - (per_window - 1) * slide_s * MICROS, pane_us, F.lit(slide_s * MICROS)))
