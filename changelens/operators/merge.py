@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 def replace_by_key(existing: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``new`` replace rows of ``existing`` with the same key; other rows of
-    both stay. Identical repeated rows of ``existing`` collapse to one."""
+    both stay. Identical repeated rows of ``existing`` collapse to one.
+
+    Both inputs are read once: their union is grouped by key and each key
+    keeps the row from the newer side.
+    """
     ks = list(keys)
     cols = existing.columns
-    kept = existing.dropDuplicates().join(new.select(*ks).distinct(), ks, "left_anti")
-    return kept.select(*cols).unionByName(new.select(*cols))
+    values = [c for c in cols if c not in ks]
+    both = existing.select(*cols, F.lit(0).alias("_side")).unionByName(new.select(*cols, F.lit(1).alias("_side")))
+    picked = both.groupBy(*ks).agg(F.max_by(F.struct(*values), "_side").alias("_v"))
+    return picked.select(*[F.col(c) if c in ks else F.col(f"_v.{c}").alias(c) for c in cols])
 
 
 def earliest_by_key(df: DataFrame, key: str, order: Sequence[str], value_cols: Sequence[str],

@@ -4,7 +4,7 @@ and per-batch schema inference as the original windowed job did it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,19 +193,25 @@ def inferred_type_counts(records: DataFrame, batch_col: str = "window_start") ->
 
     Under inference a string "false" and JSON false both compare equal to
     false, and a numeric type 142 equals "142", so values are compared through
-    their text; a batch without any bot field yields no counts.
+    their text; a batch without a bot or type field yields no counts. One
+    aggregation per (batch, type) also collects whether the fields occur; the
+    batch-level check then runs over those few rows per batch.
     """
     objects = records.where(F.col("record").isNotNull())
     bot = F.try_variant_get(F.col("record"), "$.bot", "string")
     typ = F.try_variant_get(F.col("record"), "$.type", "string")
     keys = F.map_keys(F.col("record").cast("map<string,variant>"))
-    rows = objects.select(batch_col, bot.alias("bot"), typ.alias("type"), F.array_contains(keys, "bot").alias("_has_bot"),
-                          F.array_contains(keys, "type").alias("_has_type"))
-    present = rows.groupBy(batch_col).agg((F.bool_or("_has_bot") & F.bool_or("_has_type")).alias("_usable"))
-    kept = rows.where((F.col("bot").try_cast("boolean") == F.lit(False)) & F.col("type").isNotNull()
-                      & (F.col("type") != "142"))
-    counts = kept.groupBy(batch_col, "type").agg(F.count(F.lit(1)).alias("count"))
-    return counts.join(present.where("_usable"), batch_col, "left_semi")
+    rows = objects.select(batch_col, bot.alias("bot"), typ.alias("type"), keys.alias("_keys"))
+    kept = (F.col("bot").try_cast("boolean") == F.lit(False)) & F.col("type").isNotNull() & (F.col("type") != "142")
+    per_type = rows.groupBy(batch_col, F.when(kept, F.col("type")).alias("type")).agg(
+        F.count_if(kept).alias("count"),
+        F.bool_or(F.array_contains("_keys", "bot")).alias("_bot"),
+        F.bool_or(F.array_contains("_keys", "type")).alias("_type"),
+    )
+    batch = Window.partitionBy(batch_col)
+    usable = F.bool_or("_bot").over(batch) & F.bool_or("_type").over(batch)
+    out = per_type.withColumn("_usable", usable).where(F.col("_usable") & (F.col("count") > 0))
+    return out.select(batch_col, "type", "count")
 
 
 def batch_inferred_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,16 +64,20 @@ def batch_records(df: DataFrame, batch_col: str, text: str = "json", keep: tuple
 
 
 def batch_field_types(records: DataFrame, batch_col: str) -> DataFrame:
-    """Per batch, each top-level field of its records and the merged inferred type."""
-    fields = records.where(F.col("record").isNotNull()).selectExpr(
-        batch_col, "explode(cast(record as map<string, variant>)) as (field, value)"
-    )
-    types = fields.groupBy(batch_col, "field").agg(F.schema_of_variant_agg("value").alias("_vt"))
-    types = types.select(batch_col, "field", reader_type_name(F.col("_vt")).alias("data_type"))
-    corrupt = records.where(F.col("corrupt")).select(batch_col).distinct().select(
-        batch_col, F.lit(CORRUPT_RECORD).alias("field"), F.lit("string").alias("data_type")
+    """Per batch, each top-level field of its records and the merged inferred type.
+
+    A corrupt record contributes the reader's ``_corrupt_record`` string field.
+    Both come from one pass: every record becomes its (field, value) entries,
+    and a corrupt one a single string-valued entry.
+    """
+    entries = F.when(
+        F.col("record").isNotNull(), F.map_entries(F.col("record").cast("map<string,variant>"))
+    ).otherwise(F.array(F.struct(F.lit(CORRUPT_RECORD).alias("key"), F.parse_json(F.lit('""')).alias("value"))))
+    fields = records.select(batch_col, F.explode(entries).alias("_e"))
+    types = fields.groupBy(batch_col, F.col("_e.key").alias("field")).agg(
+        F.schema_of_variant_agg("_e.value").alias("_vt")
     )
-    return types.unionByName(corrupt)
+    return types.select(batch_col, "field", reader_type_name(F.col("_vt")).alias("data_type"))
 
 
 def schema_report(batch: DataFrame) -> DataFrame:
