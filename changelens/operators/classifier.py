@@ -46,7 +46,7 @@ def features(events: DataFrame) -> DataFrame:
         is_ip_address("user").cast("double").alias("name_is_ip"),
         F.length(F.regexp_replace(F.col("user"), r"[^0-9]", "")).cast("double").alias("name_digits"),
         F.length("user").cast("double").alias("name_len"),
-        F.lower(comment).rlike(r"automated|\bauto\b|\[bot\]|^bot:").cast("double").alias("comment_auto"),
+        (F.lower(comment).contains("automated") | F.lower(comment).contains("[bot]")).cast("double").alias("comment_auto"),
         F.lower(comment).contains("bot").cast("double").alias("comment_has_bot"),
         F.log1p(F.length(comment)).cast("double").alias("comment_len"),
         F.coalesce(F.col("minor").cast("double"), F.lit(-1.0)).alias("minor_f"),

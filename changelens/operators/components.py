@@ -5,16 +5,20 @@ rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
 Each round is a few joins and grouped minima over the edge list, so it runs
 as ordinary shuffles; a node of very high degree is handled by the map-side
 combine of its minimum and the skew handling of the joins. The edge list is
-checkpointed after every round, which cuts the lineage and lets a lost
+written to the checkpoint folder after every round, which cuts the lineage and lets a lost
 executor recompute only the current round. The number of rounds grows with
 the logarithm of the graph size, not with its diameter.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelens.session import scratch_path
+
 
 def _canonical(edges: DataFrame) -> DataFrame:
     lo, hi = F.least("u", "v"), F.greatest("u", "v")
@@ -41,11 +45,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared checkpoint folder, computing the frame once."""
-    df.persist()
-    out = df.checkpoint()
-    df.unpersist()
-    return out
+    """Write the frame once as a Parquet table in the shared checkpoint folder and
+    read it back: the lineage is cut, a lost executor re-reads the table, and
+    later passes scan columns instead of deserializing rows."""
+    path = scratch_path(df.sparkSession, f"materialized-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def is_star_forest(edges: DataFrame) -> bool:

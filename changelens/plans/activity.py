@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.functions.predicates import is_bot_name, is_human, is_ip_address
-from changelens.functions.timecols import event_time, seconds_between, truncate, utc_day_of_seconds
+from changelens.functions.timecols import event_time, truncate, utc_day_of_seconds
 from changelens.operators.sampling import bernoulli_by_key
 from changelens.operators.sessions import gap_sessions
 from changelens.operators.topk import top_k_per_group
@@ -226,9 +226,14 @@ def hourly_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = df.groupBy("wiki", truncate("record_time", 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("events")
     )
-    stats = hourly.groupBy("wiki").agg(
-        F.avg("events").alias("mean"), F.coalesce(F.stddev_pop("events"), F.lit(0.0)).alias("sd")
+    # Mean and population deviation from exact integer sums: independent of
+    # the order in which partial aggregates are merged.
+    sums = hourly.groupBy("wiki").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("events").alias("_s1"), F.sum(F.col("events") * F.col("events")).alias("_s2")
     )
+    mean = F.col("_s1") / F.col("_n")
+    var = F.greatest((F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_n")) / F.col("_n"), F.lit(0.0))
+    stats = sums.select("wiki", mean.alias("mean"), F.sqrt(var).alias("sd"))
     out = hourly.join(stats, "wiki")
     return out.where(F.col("events") > F.col("mean") + 3 * F.col("sd")).select(
         "wiki", "hour_start", "events", "mean", "sd"
@@ -268,14 +273,22 @@ AHEAD_S = -60
 def arrival_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wiki and hour of arrival, how far record time trails event time."""
     df = _non_null(_events(spark, data_dir, "wiki", "timestamp", human=False), "wiki", "timestamp")
-    lag = seconds_between("record_time", event_time("timestamp"))
-    df = df.withColumn("lag", lag).withColumn("hour_start", truncate("record_time", 3600))
-    return df.groupBy("wiki", "hour_start").agg(
+    # Lags are summed as exact microseconds, so the mean does not depend on
+    # the order in which partial sums meet.
+    lag_us = F.unix_micros("record_time") - F.col("timestamp") * 1_000_000
+    df = df.withColumn("lag_us", lag_us).withColumn("hour_start", truncate("record_time", 3600))
+    out = df.groupBy("wiki", "hour_start").agg(
         F.count(F.lit(1)).alias("events"),
-        F.avg("lag").alias("avg_lag_s"),
-        F.max("lag").alias("max_lag_s"),
-        F.count_if(F.col("lag") > LATE_S).alias("late_events"),
-        F.count_if(F.col("lag") < AHEAD_S).alias("ahead_events"),
+        F.sum("lag_us").alias("_sum_us"),
+        F.max("lag_us").alias("_max_us"),
+        F.count_if(F.col("lag_us") > LATE_S * 1_000_000).alias("late_events"),
+        F.count_if(F.col("lag_us") < AHEAD_S * 1_000_000).alias("ahead_events"),
+    )
+    return out.select(
+        "wiki", "hour_start", "events",
+        (F.col("_sum_us") / F.col("events") / 1e6).alias("avg_lag_s"),
+        (F.col("_max_us") / 1e6).alias("max_lag_s"),
+        "late_events", "ahead_events",
     )
 
 

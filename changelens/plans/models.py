@@ -52,12 +52,17 @@ def user_coedit_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_and_unlabelled(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Feature rows with a usable bot flag, and distinct records whose payload
-    is a JSON object without one."""
+    is a JSON object without one.
+
+    The parsed rows and the feature rows are each checkpointed once, so the
+    payloads are parsed a single time for indexing, training and scoring.
+    """
     texts = record_texts(records, keep=("partition", "offset"))
     texts = texts.withColumn("_obj", is_json_object(F.col("json")))
-    parsed = parse_payloads(texts, "json", fields=classifier.FIELDS)
-    rows = classifier.features(parsed.where(F.col("user").isNotNull() | F.col("bot").isNull()).withColumn(
-        "user", F.coalesce("user", F.lit(""))))
+    parsed = parse_payloads(texts, "json", fields=classifier.FIELDS).drop("json")
+    parsed = parsed.where(F.col("user").isNotNull() | (F.col("bot").isNull() & F.col("_obj")))
+    parsed = materialize(parsed.withColumn("user", F.coalesce("user", F.lit(""))))
+    rows = materialize(classifier.features(parsed))
     labelled = rows.where(F.col("bot").isNotNull() & (F.col("user") != ""))
     unlabelled = rows.where(F.col("bot").isNull() & F.col("_obj")).dropDuplicates(["partition", "offset"])
     return labelled, unlabelled
@@ -65,6 +70,7 @@ def labelled_and_unlabelled(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def bot_flag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted bot flag for every record whose payload lacks a usable one."""
+    checkpoint_dir(spark)
     labelled, unlabelled = labelled_and_unlabelled(read_records(spark, data_dir))
     model = classifier.fit(labelled)
     scored = classifier.score(model, unlabelled)

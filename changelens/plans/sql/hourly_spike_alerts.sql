@@ -7,7 +7,9 @@ hourly AS (
   GROUP BY 1, 2
 ),
 stats AS (
-  SELECT wiki, avg(events) AS mean, coalesce(stddev_pop(events), 0) AS sd FROM hourly GROUP BY 1
+  SELECT wiki, sum(events) / count(*) AS mean,
+         sqrt(greatest((sum(events * events) - sum(events) * sum(events) / count(*)) / count(*), 0)) AS sd
+  FROM hourly GROUP BY 1
 )
 SELECT h.wiki, h.hour_start, h.events, s.mean, s.sd
 FROM hourly h JOIN stats s USING (wiki)

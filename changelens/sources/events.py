@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.functions.decode import drop_null_payloads, parse_payloads, payload_text
-from changelens.sources.tables import read_records
+from changelens.sources.tables import read_records, spread
 
 
 def record_texts(records: DataFrame, keep: Iterable[str] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Envelope columns to keep (``timestamp`` renamed ``record_time``) and the
-    non-null value as text in ``json``."""
+    non-null value as text in ``json``. An under-split batch scan is spread
+    over the cluster first (see ``spread``), since parsing is the heavy step."""
     cols = [F.col(c).alias("record_time") if c == "timestamp" else F.col(c) for c in keep]
+    if not records.isStreaming:
+        records = spread(records)
     return drop_null_payloads(records.select(*cols, payload_text("value").alias("json")), "json")
 
 

@@ -22,6 +22,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-split scan over the cluster before CPU-heavy work.
+
+    A Parquet file with a single large row group is read by one task, and the
+    JSON parse fused into that stage would run on one core. When the scan has
+    fewer splits than the session's default parallelism, its rows are
+    redistributed round-robin (deterministically, so a retried task gets the
+    same rows); a scan of many files keeps its own splits and no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records in the consumer's envelope (key, value, topic, partition,
     offset, timestamp, timestampType)."""
@@ -29,7 +44,7 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sse_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, SSE_CHUNKS)
+    return spread(read_table(spark, data_dir, SSE_CHUNKS))
 
 
 def read_offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
