@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the sample-data folders.
+"""Shared test setup: one local Spark session and the sample-data folders.
 
 The folder holding the sample scales (sf0.001, sf0.01, sf0.1) comes from the
 TEST_DATA_DIR environment variable.

@@ -1,4 +1,4 @@
-"""Plain-Python statements of the payload rules, used as brute-force references.
+"""Plain-Python statements of the payload rules, used as brute-force versions in tests.
 
 Written from the rules alone (Python's json module, no Spark), so tests can
 compare the Spark expressions with an independent implementation.
