@@ -48,9 +48,20 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write the frame once as a Parquet table in the shared checkpoint folder and
     read it back: the lineage is cut, a lost executor re-reads the table, and
     later passes scan columns instead of deserializing rows."""
+    return _materialize_at(df)[0]
+
+
+def _materialize_at(df: DataFrame) -> tuple[DataFrame, str]:
     path = scratch_path(df.sparkSession, f"materialized-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def _discard(df: DataFrame, path: str) -> None:
+    """Delete a round table this job wrote itself and no longer reads."""
+    jvm = df.sparkSession.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def is_star_forest(edges: DataFrame) -> bool:
@@ -73,11 +84,14 @@ def connected_components(edges: DataFrame, u: str = "u", v: str = "v", max_round
     cheapest); self-loops mark isolated nodes."""
     graph = edges.select(F.col(u).alias("u"), F.col(v).alias("v"))
     nodes = graph.select(F.col("u").alias("node")).unionByName(graph.select(F.col("v").alias("node"))).distinct()
-    current = materialize(_canonical(graph))
+    current, path = _materialize_at(_canonical(graph))
     for _ in range(max_rounds):
         if is_star_forest(current):
             break
-        current = materialize(_small_star(_large_star(current)))
+        nxt, nxt_path = _materialize_at(_small_star(_large_star(current)))
+        # The finished round's table is superseded; only the newest is read later.
+        _discard(current, path)
+        current, path = nxt, nxt_path
     else:
         raise RuntimeError("connected components did not converge")
     # A converged edge list is a set of stars (leaf, centre) with the centre the

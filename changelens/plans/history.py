@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.functions.timecols import MICROS, truncate, utc_day
-from changelens.operators.scans import previous_value, running_sum
+from changelens.operators.scans import previous_value, prior_max
 from changelens.sources.tables import read_count_history
 
 RUN_GAP_S = 30
@@ -68,21 +68,24 @@ def history_daily_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def runs(history: DataFrame, gap_s: int = RUN_GAP_S, window_s: int = WINDOW_S) -> DataFrame:
-    """Runs of the counting job: a new run starts where emissions pause for more than ``gap_s``."""
+    """Runs of the counting job: a new run starts where emissions pause for more than ``gap_s``.
+
+    Each emission time learns its run's start as the latest run start at or
+    before it (a running maximum, scanned per day), so runs are summarised by
+    one grouping on that start, with no run numbering and no join back.
+    """
     times = history.select("load_dttm").distinct().withColumn("_day", utc_day("load_dttm"))
     times = previous_value(times, [], "_day", "load_dttm", "_prev")
     gap = (F.unix_micros("load_dttm") - F.unix_micros("_prev")) > gap_s * MICROS
-    times = times.withColumn("_starts", (F.col("_prev").isNull() | gap).cast("long"))
-    times = running_sum(times, [], "_day", ["load_dttm"], "_starts", "_run")
-    per_run = times.groupBy("_run").agg(
-        F.min("load_dttm").alias("run_start"), F.max("load_dttm").alias("run_end"),
+    starts = times.withColumn("_start_mark", F.when(F.col("_prev").isNull() | gap, F.col("load_dttm")))
+    scanned = prior_max(starts, [], "_day", "load_dttm", "_start_mark", "_earlier_start")
+    run_start = F.greatest(F.col("_start_mark"), F.col("_earlier_start"))
+    scanned = scanned.withColumn("run_start", run_start)
+    warm = F.unix_micros("load_dttm") < F.unix_micros("run_start") + window_s * MICROS
+    return scanned.groupBy("run_start").agg(
+        F.max("load_dttm").alias("run_end"),
         F.count(F.lit(1)).alias("emissions"),
-    )
-    warm = times.join(per_run.select("_run", "run_start"), "_run").where(
-        F.unix_micros("load_dttm") < F.unix_micros("run_start") + window_s * MICROS
-    ).groupBy("_run").agg(F.count(F.lit(1)).alias("warmup_emissions"))
-    return per_run.join(warm, "_run", "left").select(
-        "run_start", "run_end", "emissions", F.coalesce("warmup_emissions", F.lit(0)).alias("warmup_emissions")
+        F.count_if(warm).alias("warmup_emissions"),
     )
 
 
