@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from changelens.operators.batches import inferred_batch_counts, shape_counts
 from changelens.plans.quality import inferred_type_counts

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from changelens.plans import activity, capture, history, maintenance, models, quality, type_counts
+from changelens.plans import activity, capture, maintenance, models, quality, type_counts
 from tests import pyref
 from tests.conftest import scale_dir
 from tests.pydata import day_of, events, human, table, ts

@@ -5,11 +5,9 @@ new position after processing."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from changelens.plans import activity, maintenance, offsets, type_counts
 from changelens.schemas import ENVELOPE_SCHEMA
