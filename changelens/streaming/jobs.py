@@ -26,6 +26,7 @@ from changelens.sources.events import parse_records
 from changelens.sources.sse import extract_sse_payloads
 from changelens.sources.topic import read_earliest, read_latest
 from changelens.streaming.sinks import (
+    DeltaBatchWriter,
     JdbcBatchWriter,
     ParquetBatchWriter,
     for_each_batch,
@@ -88,13 +89,18 @@ def human_activity_job(
     trigger: dict | None = None,
     jdbc: dict | None = None,
     latest: bool = False,
+    history_fmt: str = "parquet",
     **kafka: str,
 ) -> StreamingQuery:
     """Rolling non-bot counts per type, appended to the count history.
 
-    ``history`` is a Parquet folder, or, with ``jdbc={'url':..., 'properties':...}``,
-    the name of a SQL table. Each micro-batch's closed windows are one
-    emission, stamped with one load time; a replayed batch replaces its rows.
+    ``history`` is a Parquet folder, a Delta table (``history_fmt='delta'``),
+    or, with ``jdbc={'url':..., 'properties':...}``, the name of a SQL table.
+    Windows are emitted once the watermark (``delay`` behind the latest record
+    time) passes their end; each micro-batch's closed windows are one
+    emission, stamped with one load time, and a replayed batch adds no rows.
+    A run with ``availableNow`` leaves the newest windows open until later
+    records arrive.
     """
     reader = read_latest if latest else read_earliest
     stream = reader(spark, stream_path(source) if fmt != "kafka" else source, fmt=fmt, **kafka)
@@ -102,6 +108,8 @@ def human_activity_job(
     if jdbc:
         writer = JdbcBatchWriter(jdbc["url"], history, jdbc.get("properties", {}), transform=history_rows,
                                  column_types=jdbc.get("column_types", "type VARCHAR(256)"))
+    elif history_fmt == "delta":
+        writer = DeltaBatchWriter(history, app_id=f"human-activity:{checkpoint}", transform=history_rows)
     else:
         writer = ParquetBatchWriter(history, transform=history_rows)
     return for_each_batch(counts, writer, checkpoint, "append", trigger)

@@ -96,6 +96,25 @@ class ParquetBatchWriter:
          .partitionBy(BATCH_COL).parquet(self.path))
 
 
+class DeltaBatchWriter:
+    """``foreachBatch`` writer appending to a Delta table idempotently.
+
+    Delta records the (application id, batch id) of each append and skips a
+    batch it has already committed, so a replayed micro-batch adds nothing
+    and the table needs no folder per batch. Needs the Delta connector.
+    """
+
+    def __init__(self, path: str, app_id: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+        self.path = path
+        self.app_id = app_id
+        self.transform = transform
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.transform(batch) if self.transform else batch
+        (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.format("delta").mode("append")
+         .option("txnAppId", self.app_id).option("txnVersion", batch_id).save(self.path))
+
+
 class JdbcBatchWriter:
     """``foreachBatch`` writer appending to a SQL table over JDBC, idempotently.
 
