@@ -11,6 +11,7 @@ from changelens.functions.timecols import truncate
 from changelens.sources.events import parse_records
 from changelens.sources.sse import chunk_payloads, extract_sse_payloads, frame_stats
 from changelens.sources.tables import read_records, read_sse_chunks
+from changelens.streaming.sinks import publish_batch
 
 
 def unique_chunks(chunks: DataFrame) -> DataFrame:
@@ -65,3 +66,13 @@ def capture_backfill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
         "meta_id", F.col("_first.chunk_id").alias("chunk_id"), F.col("_first.frame_no").alias("frame_no"),
         F.col("_first.value").alias("value"), "occurrences",
     )
+
+
+def publish_backfill(spark: SparkSession, data_dir: str, target: str, fmt: str = "kafka",
+                     topic: str = "changes", **kafka: str) -> DataFrame:
+    """Publish every recovered payload to the topic with no key and return what
+    was published. ``fmt='parquet'`` appends ``key, value, topic`` rows under
+    the folder ``target`` instead of a broker."""
+    recovered = capture_backfill_missing(spark, data_dir)
+    publish_batch(recovered, target, topic, fmt, **kafka)
+    return recovered

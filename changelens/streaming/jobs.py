@@ -73,6 +73,26 @@ def sliding_counts_stream(stream: DataFrame, keys: tuple[str, ...] = ("type",),
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "count")
 
 
+def tumbling_counts_stream(stream: DataFrame, size: str = "5 seconds", delay: str = "0 seconds") -> DataFrame:
+    """Human counts per type in consecutive batches of record time, emitted in
+    append mode as each batch's window closes."""
+    parsed = parse_records(stream, fields=["bot", "type"], keep=("timestamp",))
+    agg = parsed.withWatermark("record_time", delay).groupBy(F.window("record_time", size).alias("w"), "type").agg(
+        F.count_if(is_human()).alias("count")
+    )
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "type", "count")
+
+
+def tumbling_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",
+                        delay: str = "0 seconds", trigger: dict | None = None, **kafka: str) -> StreamingQuery:
+    """The micro-batch counts (5-second batches of record time) that the sliding
+    counter sums, written as each batch closes."""
+    stream = read_earliest(spark, stream_path(source) if fmt != "kafka" else source, fmt=fmt, **kafka)
+    counts = tumbling_counts_stream(stream, delay=delay)
+    return for_each_batch(counts, ParquetBatchWriter(output, lambda b: b.where(F.col("count") > 0)), checkpoint,
+                          "append", trigger)
+
+
 def history_rows(batch: DataFrame) -> DataFrame:
     """An emission of the count history: non-zero window counts, one load time."""
     rows = batch.where(F.col("count") > 0)

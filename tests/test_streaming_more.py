@@ -92,3 +92,21 @@ def test_consume_and_commit(spark, tmp_dir):
     again = maintenance.consume_and_commit_job(spark, records, commits_path, "type-counts",
                                                lambda df: seen.append(df.count()))
     assert seen == [0] and again.count() == 0
+
+
+def test_tumbling_stream_equals_batch(spark, tmp_dir):
+    got = _run_two_batches(jobs.tumbling_counts_job, spark, tmp_dir)
+    cols = ["window_start", "window_end", "type", "count"]
+    want = type_counts.tumbling_type_counts(spark, scale_dir("odd"))
+    assert _bag(got, cols) == _bag(want, cols)
+
+
+def test_publish_backfill(spark, tmp_dir):
+    from changelens.plans import capture
+
+    target = os.path.join(tmp_dir, "topic")
+    recovered = capture.publish_backfill(spark, scale_dir("odd"), target, fmt="parquet")
+    published = spark.read.parquet(target)
+    assert published.where("key is not null").count() == 0
+    assert set(r.topic for r in published.select("topic").distinct().collect()) == {"changes"}
+    assert _bag(published, ["value"]) == _bag(recovered, ["value"])
