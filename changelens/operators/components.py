@@ -75,7 +75,7 @@ def is_star_forest(edges: DataFrame) -> bool:
     )
     per_node = roles.groupBy("node").agg(F.sum("leaf").alias("as_leaf"), F.count(F.lit(1)).alias("n"))
     bad = per_node.where((F.col("as_leaf") > 1) | ((F.col("as_leaf") == 1) & (F.col("n") > 1)))
-    return bad.limit(1).count() == 0
+    return bad.isEmpty()
 
 
 def connected_components(edges: DataFrame, u: str = "u", v: str = "v", max_rounds: int = 100) -> DataFrame:

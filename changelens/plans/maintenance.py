@@ -147,7 +147,7 @@ def merge_history_job(spark: SparkSession, new: DataFrame, root: str, seed: Data
     ``seed`` when the table is new) and write the result as its next version."""
     existing = tables.read_current(spark, root)
     if existing is None:
-        existing = seed if seed is not None else new.limit(0)
+        existing = seed if seed is not None else spark.createDataFrame([], new.schema)
     return tables.replace(merge_history(existing, new), root)
 
 
