@@ -4,19 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from changelens.plans import activity, capture, history, maintenance, models, offsets, quality, type_counts
 from changelens.plans import sql as report_sql
+from changelens.reports import REPORTS
 from tests.compare import diff, duck, duck_rows, spark_rows
 
-MODULES = (type_counts, activity, history, offsets, capture, quality, maintenance, models)
-
 
 def report(name):
-    for module in MODULES:
-        fn = getattr(module, name, None)
-        if fn is not None:
-            return fn
-    raise KeyError(name)
+    return REPORTS[name]
 
 
 @pytest.mark.parametrize("name", report_sql.names())
