@@ -16,6 +16,31 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for the long-running streaming jobs: state lives in RocksDB (off
+# the JVM heap, spilled to local disk, snapshotted to the checkpoint), and
+# the changelog keeps each commit small.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def cluster_conf(input_tb: float, cores: int) -> dict[str, str]:
+    """Shuffle and split sizes for a batch run over ``input_tb`` terabytes on
+    ``cores`` executor cores: about 256 MB per input split and per shuffle
+    partition after adaptive coalescing, starting from enough partitions that
+    a skewed key is not the only work of its task."""
+    mb = input_tb * 1024 * 1024
+    initial = max(cores * 4, int(mb / 256))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's runtime settings to an existing session."""
     for key, value in RECOMMENDED_CONF.items():
