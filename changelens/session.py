@@ -28,11 +28,16 @@ STREAMING_CONF = {
 
 def cluster_conf(input_tb: float, cores: int) -> dict[str, str]:
     """Shuffle and split sizes for a batch run over ``input_tb`` terabytes on
-    ``cores`` executor cores: about 256 MB per input split and per shuffle
-    partition after adaptive coalescing, starting from enough partitions that
-    a skewed key is not the only work of its task."""
+    ``cores`` executor cores.
+
+    Input splits are 256 MB. Column pruning and map-side aggregation leave the
+    shuffles far smaller than the input, so the shuffle starts at about one
+    partition per 2 GB of input (at least three per core, at most 100,000, to
+    keep map tasks times partitions manageable), and adaptive execution
+    coalesces partitions towards 256 MB and splits skewed ones.
+    """
     mb = input_tb * 1024 * 1024
-    initial = max(cores * 4, int(mb / 256))
+    initial = max(cores * 3, min(int(mb / 2048), 100_000))
     return {
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
         "spark.sql.shuffle.partitions": str(initial),
