@@ -106,3 +106,12 @@ def test_write_jdbc_appends(spark):
     write_jdbc(df, url, "counts", props, "type VARCHAR(32)")
     write_jdbc(df, url, "counts", props)
     assert spark.read.jdbc(url, "counts", properties=props).count() == 2
+
+
+def test_gap_sessions_join_at_exactly_the_gap(spark):
+    from changelens.operators.sessions import gap_sessions
+
+    # Made-up times for the test: 1800 s apart joins, 1801 s apart splits.
+    df = spark.createDataFrame([("u", t) for t in (0, 1800, 5000, 6801, 6801)], "user string, t long")
+    got = sorted(tuple(r) for r in gap_sessions(df, ["user"], "t", 1800).collect())
+    assert got == [("u", 0, 1800, 2), ("u", 5000, 5000, 1), ("u", 6801, 6801, 2)]
