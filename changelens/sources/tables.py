@@ -31,10 +31,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     redistributed round-robin (deterministically, so a retried task gets the
     same rows); a scan of many files keeps its own splits and no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
