@@ -66,3 +66,17 @@ def test_typed_decode_job_prints_batches(tmp_dir):
     assert out.returncode == 0, out.stderr[-2000:]
     assert "Batch: 0" in out.stdout
     assert "Console Page" in out.stdout
+
+
+def test_missing_delta_connector_raises(spark, tmp_dir):
+    from changelens.streaming.sinks import DeltaBatchWriter
+
+    batch = spark.createDataFrame([("edit", 1)], "type string, count long")
+    writer = DeltaBatchWriter(os.path.join(tmp_dir, "hist"), "test-app")
+    try:
+        writer(batch, 0)
+    except Exception as err:
+        assert "delta" in str(err).lower()
+    else:
+        raise AssertionError("a Delta table was written without the connector")
+    assert not os.path.exists(os.path.join(tmp_dir, "hist", "batch_id=0"))
