@@ -8,10 +8,10 @@ needs a fixed number of darts whatever its length, so long texts cost little
 more than reading them.
 
 Signatures are cut into bands. Documents with an equal band are compared with
-the smallest document of that band, never with one another, and the weighted
+one of that band, the one that shares bands with most others, and the weighted
 Jaccard similarity of their shingles is computed exactly. Documents that differ
-too much from it meet the next smallest one, until every document of every band
-has been matched or is the last. Texts with the same shingles are joined first,
+too much from it meet the next few such ones, until all that are left in a band
+are known to belong together. Texts with the same shingles are joined first,
 so a group of copies of any size counts as one document.
 """
 
@@ -22,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelens.llm.buffers import NOT_SPACE, SpanHashes, mix, text_slices, words
@@ -30,7 +30,9 @@ from changelens.operators.components import connected_components, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 24, 4
+BANDS, BAND_ROWS = 48, 8
+#: Documents of a band with which the others are compared at once, after the first.
+_LEADERS = 32
 _STEP = np.uint64(0xD1B54A32D192ED03)
 _SLICE = 1 << 20
 
@@ -144,30 +146,43 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     heads = materialize(filled.groupBy("content", "size").agg(
         F.min("doc_id").alias("head"), F.min_by("bands", "doc_id").alias("bands")))
     waiting = heads.select("head", F.explode("bands").alias("band"))
-    waiting = waiting.join(waiting.groupBy("band").count().where("count > 1").select("band"), "band", "left_semi")
-    waiting = materialize(waiting)
-    near = heads.join(waiting.select("head").distinct(), "head", "left_semi").select("head")
-    parts = materialize(source.join(near, source["doc_id"] == near["head"], "left_semi").mapInArrow(
+    sizes = waiting.groupBy("band").count().where("count > 1")
+    waiting = materialize(waiting.join(sizes, "band"))
+    # How often others share a document's bands: the original of many altered copies has the most company.
+    company = materialize(waiting.groupBy("head").agg(F.sum("count").alias("company")))
+    waiting = waiting.select("head", "band").join(company, "head")
+    parts = materialize(source.join(company, source["doc_id"] == company["head"], "left_semi").mapInArrow(
         _list_parts, "doc_id long, parts array<int>"))
-    links = None
+    links = classes = None
+    leaders = 1
     while True:
-        first = waiting.groupBy("band").agg(F.min("head").alias("first"))
-        paired = materialize(waiting.join(first, "band").where(F.col("head") > F.col("first")))
+        order = Window.partitionBy("band").orderBy(F.desc("company"), "head")
+        chosen = waiting.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
+        chosen = chosen.select("band", F.col("head").alias("first"), F.col("company").alias("most"))
+        later = (F.col("company") < F.col("most")) | ((F.col("company") == F.col("most")) & (F.col("head") > F.col("first")))
+        paired = materialize(waiting.join(chosen, "band").where(later))
         if paired.isEmpty():
             break
         one = parts.select(F.col("doc_id").alias("head"), F.col("parts").alias("own"))
         two = parts.select(F.col("doc_id").alias("first"), F.col("parts").alias("other"))
         shared = F.size(F.array_intersect("own", "other"))
-        tested = paired.select("head", "first").distinct().join(one, "head").join(two, "first").select(
-            "head", "first", (shared / (F.size("own") + F.size("other") - shared) >= similarity).alias("alike"))
-        tested = materialize(tested)
+        tested = materialize(paired.select("head", "first").distinct().join(one, "head").join(two, "first").select(
+            "head", "first", (shared / (F.size("own") + F.size("other") - shared) >= similarity).alias("alike")))
         new = tested.where("alike").select("head", "first")
         links = new if links is None else links.unionByName(new)
-        waiting = materialize(paired.join(tested.where("not alike"), ["head", "first"], "left_semi").select("head", "band"))
+        # A band whose remaining documents are known to be of one class is settled.
+        classes = materialize(connected_components(links, "first", "head").select(F.col("node").alias("head"), "component"))
+        # Go on with those that match none of their band's chosen documents and were not chosen themselves.
+        told = paired.join(tested, ["head", "first"]).groupBy("band", "head", "company").agg(
+            F.max("alike").alias("matched"), F.count(F.lit(1)).alias("met"))
+        left = told.where((F.col("met") == leaders) & ~F.col("matched")).select("band", "head", "company")
+        left = left.join(classes, "head", "left").withColumn("label", F.coalesce("component", "head"))
+        open_bands = left.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("band")
+        waiting = materialize(left.join(open_bands, "band", "left_semi").select("head", "band", "company"))
+        leaders = _LEADERS
     members = signed.join(heads.select("content", "size", "head"), ["content", "size"], "left")
-    if links is None:
+    if classes is None:
         return members.select("doc_id", F.coalesce("head", "doc_id").alias("class_id"), "size")
-    classes = connected_components(links, "first", "head").withColumnRenamed("node", "head")
     return members.join(classes, "head", "left").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "head", "doc_id")).alias("class_id"), "size")
 
