@@ -31,8 +31,11 @@ PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
+PARSE_OPTIONS_PLAIN = {k: v for k, v in PARSE_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+
 _JSON_SPACE = " \t\n\r"
 
 
@@ -57,9 +60,15 @@ def drop_null_payloads(df: DataFrame, value: str = "value") -> DataFrame:
 
 
 def object_shaped(text: Column) -> Column:
-    """True when the text, JSON white space aside, starts with '{' and ends with '}'."""
+    """True when the text is one complete JSON object, white space around it allowed.
+
+    The parser stops after the first value of a text, so the text is read as the
+    first element of an array with a sentinel behind it: only a single valid value
+    gives exactly two elements.
+    """
     trimmed = F.trim(text, F.lit(_JSON_SPACE))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+    elements = F.from_json(F.concat(F.lit("["), trimmed, F.lit(",0]")), "array<string>", PARSE_OPTIONS_PLAIN)
+    return trimmed.startswith("{") & trimmed.endswith("}") & F.coalesce(F.size(elements) == 2, F.lit(False))
 
 
 def sub_schema(fields: Iterable[str] | None) -> T.StructType:

@@ -43,7 +43,7 @@ _IPV6 = (
     f"|:((:{_H}){{1,7}}|:)"
     ")"
 )
-IP_ADDRESS_PATTERN = f"^({_IPV4}|{_IPV6})$"
+IP_ADDRESS_PATTERN = rf"^({_IPV4}|{_IPV6})\z"
 
 
 def is_ip_address(user: str = "user") -> Column:

@@ -14,14 +14,20 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def representable(seconds: Column | str) -> Column:
+    """The unix seconds if they lie in the years 1 to 9999, else null."""
+    secs = _c(seconds)
+    return F.when(secs.between(-62_135_596_800, 253_402_300_799), secs)
+
+
 def event_time(seconds: Column | str = "timestamp") -> Column:
-    """The payload's event time (unix seconds) as a timestamp."""
-    return F.timestamp_seconds(_c(seconds))
+    """The payload's event time (unix seconds) as a timestamp; null outside the years 1 to 9999."""
+    return F.timestamp_seconds(representable(seconds))
 
 
 def utc_day_of_seconds(seconds: Column | str) -> Column:
-    """UTC date of a unix-seconds value."""
-    secs = _c(seconds)
+    """UTC date of a unix-seconds value; null outside the years 1 to 9999."""
+    secs = representable(seconds)
     return F.date_from_unix_date(((secs - F.pmod(secs, F.lit(DAY_S))) / DAY_S).cast("int"))
 
 

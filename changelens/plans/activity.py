@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.functions.predicates import is_bot_name, is_human, is_ip_address
-from changelens.functions.timecols import event_time, truncate, utc_day_of_seconds
+from changelens.functions.timecols import event_time, representable, truncate, utc_day_of_seconds
 from changelens.operators.sampling import bernoulli_by_key
 from changelens.operators.sessions import gap_sessions
 from changelens.operators.topk import top_k_per_group
@@ -219,6 +219,11 @@ def category_additions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.groupBy("wiki", "day", "title").agg(F.count(F.lit(1)).alias("events"))
 
 
+def _wide(count: str) -> Column:
+    """A count as a decimal, so that its square can't overflow."""
+    return F.col(count).cast("decimal(18,0)")
+
+
 def hourly_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wiki-hours of record time whose human events exceed the wiki's hourly mean by
     more than three population standard deviations."""
@@ -229,10 +234,10 @@ def hourly_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     # Mean and population deviation from exact integer sums: independent of
     # the order in which partial aggregates are merged.
     sums = hourly.groupBy("wiki").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("events").alias("_s1"), F.sum(F.col("events") * F.col("events")).alias("_s2")
+        F.count(F.lit(1)).alias("_n"), F.sum("events").alias("_s1"), F.sum(_wide("events") * _wide("events")).alias("_s2")
     )
     mean = F.col("_s1") / F.col("_n")
-    var = F.greatest((F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_n")) / F.col("_n"), F.lit(0.0))
+    var = F.greatest(((F.col("_s2") * F.col("_n") - _wide("_s1") * _wide("_s1")).cast("double") / F.col("_n")) / F.col("_n"), F.lit(0.0))
     stats = sums.select("wiki", mean.alias("mean"), F.sqrt(var).alias("sd"))
     out = hourly.join(stats, "wiki")
     return out.where(F.col("events") > F.col("mean") + 3 * F.col("sd")).select(
@@ -272,7 +277,8 @@ AHEAD_S = -60
 
 def arrival_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wiki and hour of arrival, how far record time trails event time."""
-    df = _non_null(_events(spark, data_dir, "wiki", "timestamp", human=False), "wiki", "timestamp")
+    df = _non_null(_events(spark, data_dir, "wiki", "timestamp", human=False), "wiki", "timestamp").where(
+        representable("timestamp").isNotNull())
     # Lags are summed as exact microseconds, so the mean does not depend on
     # the order in which partial sums meet.
     lag_us = F.unix_micros("record_time") - F.col("timestamp") * 1_000_000

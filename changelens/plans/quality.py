@@ -21,7 +21,7 @@ from changelens.plans.offsets import distinct_records
 from changelens.schemas import EVENT_FIELDS, EVENT_SCHEMA
 from changelens.sources.events import parse_records, record_texts
 from changelens.sources.inference import batch_field_types, batch_records
-from changelens.sources.tables import read_records, spread
+from changelens.sources.tables import read_records
 
 BATCH_S = 5
 
@@ -50,7 +50,7 @@ def quarantine_reasons(records: DataFrame, distinct: bool = True, keep: tuple[st
     if distinct:
         recs = distinct_records(records, "value", *keep)
     else:
-        recs = spread(records).select("partition", "offset", "value", *keep)
+        recs = records.select("partition", "offset", "value", *keep)
     kept = [F.col(c).alias("record_time") if c == "timestamp" else F.col(c) for c in keep]
     texts = recs.select("partition", "offset", *kept, F.make_valid_utf8(F.col("value").cast("string")).alias("json"))
     parsed = parse_payloads(texts, "json", with_corrupt=True)

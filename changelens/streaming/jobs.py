@@ -21,6 +21,7 @@ from changelens.functions.predicates import is_human
 from changelens.operators.batches import inferred_batch_counts
 from changelens.sources.inference import infer_batch
 from changelens.functions.timecols import event_time
+from changelens.operators.windows import sum_panes, tumbling_counts
 from changelens.schemas import SSE_CHUNK_SCHEMA
 from changelens.sources.events import parse_records
 from changelens.sources.sse import extract_sse_payloads
@@ -30,7 +31,6 @@ from changelens.streaming.sinks import (
     JdbcBatchWriter,
     ParquetBatchWriter,
     for_each_batch,
-    stamp_load_time,
     write_archive,
     write_console,
     write_topic,
@@ -94,9 +94,14 @@ def tumbling_counts_job(spark: SparkSession, source: str, output: str, checkpoin
 
 
 def history_rows(batch: DataFrame) -> DataFrame:
-    """An emission of the count history: non-zero window counts, one load time."""
-    rows = batch.where(F.col("count") > 0)
-    return stamp_load_time(rows).select("type", "count", "load_dttm", "window_start", "window_end")
+    """Emissions of the count history: non-zero window counts, each window a snapshot loaded at its end."""
+    rows = batch.where(F.col("count") > 0).withColumn("load_dttm", F.col("window_end"))
+    return rows.select("type", "count", "load_dttm", "window_start", "window_end")
+
+
+def pane_rows(batch: DataFrame) -> DataFrame:
+    """Human events of a micro-batch per type and 10-second pane of record time."""
+    return tumbling_counts(batch.where(is_human()), "record_time", "type", 10)
 
 
 def human_activity_job(
@@ -116,28 +121,32 @@ def human_activity_job(
 
     ``history`` is a Parquet folder, a Delta table (``history_fmt='delta'``),
     or, with ``jdbc={'url':..., 'properties':...}``, the name of a SQL table.
-    Windows are emitted once the watermark (``delay`` behind the latest record
-    time) passes their end; each micro-batch's closed windows are one
-    emission, stamped with one load time, and a replayed batch adds no rows.
-    A run with ``availableNow`` leaves the newest windows open until later
-    records arrive.
+    The Parquet history keeps each micro-batch's counts per 10-second pane, and
+    ``read_history`` sums them into windows, so a record that arrives late
+    corrects its windows and none is ever dropped. SQL and Delta tables get
+    finished windows: those are emitted once the watermark (``delay`` behind the
+    latest record time) passes their end, and later records no longer count.
+    Every window is a snapshot with its end as load time. A replayed batch adds
+    no rows, and a job with another checkpoint leaves earlier rows alone.
     """
     reader = read_latest if latest else read_earliest
     stream = reader(spark, stream_path(source) if fmt != "kafka" else source, fmt=fmt, **kafka)
+    if not jdbc and history_fmt == "parquet":
+        parsed = parse_records(stream, fields=["bot", "type"], keep=("timestamp",))
+        return for_each_batch(parsed, ParquetBatchWriter(history, transform=pane_rows), checkpoint, "append", trigger)
     counts = sliding_counts_stream(stream, delay=delay)
     if jdbc:
         writer = JdbcBatchWriter(jdbc["url"], history, jdbc.get("properties", {}), transform=history_rows,
                                  column_types=jdbc.get("column_types", "type VARCHAR(256)"))
-    elif history_fmt == "delta":
-        writer = DeltaBatchWriter(history, app_id=f"human-activity:{checkpoint}", transform=history_rows)
     else:
-        writer = ParquetBatchWriter(history, transform=history_rows)
+        writer = DeltaBatchWriter(history, app_id=f"human-activity:{checkpoint}", transform=history_rows)
     return for_each_batch(counts, writer, checkpoint, "append", trigger)
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
-    """The count history written by ``human_activity_job`` as (type, count, load_dttm)."""
-    return spark.read.parquet(history).select("type", "count", "load_dttm")
+    """The Parquet count history of ``human_activity_job`` as (type, count, load_dttm): one snapshot per window."""
+    panes = spark.read.parquet(history).groupBy("window_start", "type").agg(F.sum("count").alias("count"))
+    return sum_panes(panes, "type").select("type", "count", F.col("window_end").alias("load_dttm"))
 
 
 def typed_decode_job(spark: SparkSession, source: str, fmt: str = "parquet", checkpoint: str | None = None,

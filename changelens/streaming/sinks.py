@@ -7,6 +7,7 @@ not add rows: file sinks are exactly-once through their checkpoint, and the
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 
@@ -17,6 +18,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 log = logging.getLogger(__name__)
 
 BATCH_COL = "batch_id"
+JOB_COL = "job_id"
+
+
+def job_id(batch: DataFrame) -> int:
+    """A number for the streaming query that runs the batch; it stays the same for as long as its checkpoint lives."""
+    name = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+    return int.from_bytes(hashlib.sha256(name.encode()).digest()[:6], "big")
 
 
 def _trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
@@ -79,10 +87,10 @@ def stamp_load_time(df: DataFrame, col: str = "load_dttm") -> DataFrame:
 
 
 class ParquetBatchWriter:
-    """``foreachBatch`` writer that keeps each batch id's rows in its own partition.
+    """``foreachBatch`` writer that keeps each batch's rows in a partition of their own, by job and batch id.
 
-    Writing a batch replaces that batch's partition, so a replayed batch
-    leaves one copy of its rows.
+    Writing a batch replaces its own partition, so a replayed batch leaves one
+    copy of its rows and another job's rows stay as they are.
     """
 
     def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -91,9 +99,9 @@ class ParquetBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.transform(batch) if self.transform else batch
-        rows = rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        rows = rows.withColumn(JOB_COL, F.lit(job_id(batch)).cast("long")).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COL).parquet(self.path))
+         .partitionBy(JOB_COL, BATCH_COL).parquet(self.path))
 
 
 class DeltaBatchWriter:
@@ -132,7 +140,7 @@ class JdbcBatchWriter:
         self.transform = transform
         self.column_types = column_types
 
-    def _delete_batch(self, spark: SparkSession, batch_id: int) -> None:
+    def _delete_batch(self, spark: SparkSession, batch_id: int, job: int) -> None:
         jvm = spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
@@ -148,8 +156,9 @@ class JdbcBatchWriter:
                 found.close()
             if exists:
                 # Spark's JDBC writer creates columns with quoted names.
-                stmt = conn.prepareStatement(f'DELETE FROM {self.table} WHERE "{BATCH_COL}" = ?')
+                stmt = conn.prepareStatement(f'DELETE FROM {self.table} WHERE "{BATCH_COL}" = ? AND "{JOB_COL}" = ?')
                 stmt.setLong(1, batch_id)
+                stmt.setLong(2, job)
                 stmt.executeUpdate()
                 stmt.close()
         finally:
@@ -157,8 +166,9 @@ class JdbcBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.transform(batch) if self.transform else batch
-        rows = rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-        self._delete_batch(batch.sparkSession, batch_id)
+        job = job_id(batch)
+        rows = rows.withColumn(JOB_COL, F.lit(job).cast("long")).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        self._delete_batch(batch.sparkSession, batch_id, job)
         writer = rows.write.mode("append")
         if self.column_types:
             writer = writer.option("createTableColumnTypes", self.column_types)

@@ -51,10 +51,10 @@ def current_path(spark: SparkSession, root: str) -> str | None:
 def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
     """The newest committed version of the table, or None for a new table."""
     if fmt == "delta":
-        try:
-            return spark.read.format("delta").load(root)
-        except Exception:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
             return None
+        return spark.read.format("delta").load(root)
     path = current_path(spark, root)
     return spark.read.parquet(path) if path else None
 

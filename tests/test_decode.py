@@ -15,6 +15,11 @@ from tests.conftest import scale_dir
 # Made-up payloads for the test: well-formed, mistyped, truncated and other
 # malformed shapes.
 ODD_PAYLOADS = [
+    b'{"bot":false,"type":"edit"} {"a":1}',
+    b'{"bot":false,"type":"edit"}],[{"a":1}',
+    b'{"bot":false,"type":"edit"},{"a":1}',
+    b'{"bot":false,"type":NaN}',
+    b'{"bot":false,"type":"edit","length":{"new":tru}}',
     b'{"bot":false,"type":"edit","id":1}',
     b'{"bot":true,"type":"edit","id":2}',
     b'{"type":"edit","id":3}',

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from changelens.sources.tables import read_records
 from changelens.streaming import jobs
 from tests.conftest import scale_dir
-from tests.streams import envelope, write_batch
+from tests.streams import EPOCH, envelope, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -73,24 +73,48 @@ def _edge_rows(seconds_types, start_offset=0):
     return [envelope(s, t, start_offset + i) for i, (s, t) in enumerate(seconds_types)]
 
 
-def test_human_activity_history_over_three_runs(spark, tmp_dir):
+def _window_counts(seconds_types):
+    """(type, window end in seconds) -> events in the 300 seconds before it, ends at multiples of 10."""
+    return Counter((t, end) for s, t in seconds_types for end in range(s // 10 * 10 + 10, s // 10 * 10 + 310, 10))
+
+
+def _history_counts(spark, hist):
+    rows = jobs.read_history(spark, hist).select(
+        "type", "count", (F.unix_seconds("load_dttm") - int(EPOCH.timestamp())).alias("end")).collect()
+    assert len({(r["type"], r["end"]) for r in rows}) == len(rows)
+    return Counter({(r["type"], r["end"]): r["count"] for r in rows})
+
+
+def test_human_activity_history_counts_late_records(spark, tmp_dir):
     src, hist, ck = (os.path.join(tmp_dir, n) for n in ("src", "hist", "ck"))
-    write_batch(spark, src, "b0", _edge_rows([(0, "edit"), (9, "edit"), (10, "edit"), (12, "new")]))
-    _run(jobs.human_activity_job(spark, src + "/*", hist, ck, trigger=AVAILABLE_NOW))
-    assert jobs.read_history(spark, hist).count() == 1
-    write_batch(spark, src, "b1", _edge_rows([(299, "edit"), (300, "edit")], 10))
-    _run(jobs.human_activity_job(spark, src + "/*", hist, ck, trigger=AVAILABLE_NOW))
-    assert jobs.read_history(spark, hist).count() == 59
-    write_batch(spark, src, "b2", _edge_rows([(2000, "tick")], 20))
-    _run(jobs.human_activity_job(spark, src + "/*", hist, ck, trigger=AVAILABLE_NOW))
-    history = jobs.read_history(spark, hist)
-    assert history.count() == 90
-    assert history.agg(F.sum("count")).first()[0] == 180
-    edit = history.where("type = 'edit'").groupBy("count").count().collect()
-    assert dict((r[0], r[1]) for r in edit) == {1: 1, 2: 29, 3: 29, 4: 1}
-    # One load time per emission.
-    per_batch = spark.read.parquet(hist).groupBy("batch_id").agg(F.countDistinct("load_dttm").alias("n"))
-    assert per_batch.where("n <> 1").count() == 0
+    parts = [[(2000, "edit"), (9, "edit")], [(0, "edit"), (12, "new"), (299, "edit")], [(300, "edit"), (5, "new"), (1999, "new")]]
+    seen = []
+    for i, part in enumerate(parts):
+        write_batch(spark, src, f"b{i}", _edge_rows(part, 10 * i))
+        _run(jobs.human_activity_job(spark, src + "/*", hist, ck, trigger=AVAILABLE_NOW))
+        seen += part
+        assert _history_counts(spark, hist) == _window_counts(seen)
+
+
+def test_human_activity_matches_the_batch_report_in_out_of_order_parts(spark, tmp_dir):
+    from changelens.plans.type_counts import human_type_counts_sliding
+
+    src, hist, ck = (os.path.join(tmp_dir, n) for n in ("src", "hist", "ck"))
+    records = read_records(spark, scale_dir("sf0.001"))
+    for i, part in enumerate(("offset % 3 = 2", "offset % 3 = 0", "offset % 3 = 1")):
+        records.where(part).write.parquet(os.path.join(src, f"p{i}"))
+        _run(jobs.human_activity_job(spark, src + "/*", hist, ck, trigger=AVAILABLE_NOW))
+    report = human_type_counts_sliding(spark, scale_dir("sf0.001"))
+    assert _rows(jobs.read_history(spark, hist)) == _rows(report.select("type", "count", F.col("window_end")))
+
+
+def test_second_job_leaves_earlier_history_alone(spark, tmp_dir):
+    src, other, hist = (os.path.join(tmp_dir, n) for n in ("src", "other", "hist"))
+    write_batch(spark, src, "b0", _edge_rows([(0, "edit")]))
+    write_batch(spark, other, "b0", _edge_rows([(700, "new")]))
+    _run(jobs.human_activity_job(spark, src + "/*", hist, os.path.join(tmp_dir, "ck1"), trigger=AVAILABLE_NOW))
+    _run(jobs.human_activity_job(spark, other + "/*", hist, os.path.join(tmp_dir, "ck2"), trigger=AVAILABLE_NOW))
+    assert _history_counts(spark, hist) == _window_counts([(0, "edit"), (700, "new")])
 
 
 def test_human_activity_replayed_batch_adds_no_history(spark, tmp_dir):
@@ -103,7 +127,7 @@ def test_human_activity_replayed_batch_adds_no_history(spark, tmp_dir):
     assert jobs.read_history(spark, hist).count() == before > 0
 
 
-def test_bot_and_excluded_rows_still_advance_the_watermark(spark, tmp_dir):
+def test_bot_and_excluded_rows_do_not_count(spark, tmp_dir):
     src, hist, ck = (os.path.join(tmp_dir, n) for n in ("src", "hist", "ck"))
     rows = _edge_rows([(0, "edit")]) + [envelope(5000, "142", 5), envelope(5001, "edit", 6, bot=True)]
     write_batch(spark, src, "b0", rows)
