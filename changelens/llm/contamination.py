@@ -89,7 +89,7 @@ def _search(passages: Passages, column: pa.Array) -> pa.Array:
             lo, width = int(band) * (edits + 1), 2 * (edits + 1)
             # The band may touch more than one text; each is searched alone.
             rows = range(int(np.searchsorted(offsets, lo, "right")) - 1,
-                         int(np.searchsorted(offsets, lo + width + len(pattern), "left")))
+                         min(int(np.searchsorted(offsets, lo + width + len(pattern), "left")), len(offsets) - 1))
             for row in rows:
                 if row < 0 or offsets[row + 1] - offsets[row] < len(pattern) - edits:
                     continue

@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 48, 8
 #: Documents of a band with which the others are compared at once, after the first.
-_LEADERS = 32
+_LEADERS = 128
 _STEP = np.uint64(0xD1B54A32D192ED03)
 _SLICE = 1 << 20
 
