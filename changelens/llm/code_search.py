@@ -67,7 +67,8 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFra
         probes = open_codes.select("query", F.posexplode("query").alias("at", "own")).select(
             "query", "at", F.explode(F.split(F.lit(masks), ",").cast("array<int>")).alias("mask"), "own")
         probes = probes.select("query", "at", F.col("own").bitwiseXOR(F.col("mask")).alias("word"))
-        met = probes.join(by_word, ["at", "word"]).select("query", "code", "ids", _distance("query", "code", words).alias("distance"))
+        # The planner can't see how many words a code is looked up by, and would broadcast them all.
+        met = probes.hint("merge").join(by_word, ["at", "word"]).select("query", "code", "ids", _distance("query", "code", words).alias("distance"))
         found = met.select("query", "distance", F.explode("ids").alias("vec_id")).distinct()
         if best is not None:
             found = found.unionByName(best.join(open_codes, "query", "left_semi")).distinct()
