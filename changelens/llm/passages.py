@@ -86,7 +86,7 @@ def _windows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 ["row", "at", "hash"])
 
 
-def _cut(length: int, keep_first: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the bytes of the repeated windows out of each text."""
     for batch in batches:
         sizes, removed, spans, digests, texts = [], [], [], [], []
@@ -145,7 +145,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, keep_fi
     found = whole.select("row", "at", "n").unionByName(single.select("row", "at", F.lit(1).alias("n")))
     found = found.groupBy("row").agg(F.collect_set(F.struct("at", "n")).alias("runs"))
     return source.join(found, "row", "left").select("doc_id", "text", "runs").mapInArrow(
-        partial(_cut, length, keep_first),
+        partial(_cut, length),
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed string")
 
 
