@@ -7,22 +7,26 @@ coordinate of the signature is the earliest dart that names it. A document
 needs a fixed number of darts whatever its length, so long texts cost little
 more than reading them.
 
-Signatures are cut into bands. Documents with an equal band are compared with
-one of that band, the one that shares bands with most others, and the weighted
-Jaccard similarity of their shingles is computed exactly. Documents that differ
-too much from it meet the next few such ones, until all that are left in a band
-are known to belong together. Texts with the same shingles are joined first,
-so a group of copies of any size counts as one document.
+Signatures are cut into bands. Documents with an equal band are first compared
+with one of that band, the one that shares bands with most others, and the
+weighted Jaccard similarity of their shingles is computed exactly. That settles
+most bands, as their documents then belong to one class. In the others, each
+document outside the band's largest class meets all documents of other classes,
+so no link between two classes is missed. A sketch of 1,024 parity bits proves
+most of these pairs too different (the bitmap filter for set similarity joins)
+before any shingles are read. Texts with the same shingles are joined first, so
+a group of copies of any size counts as one document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm.buffers import NOT_SPACE, SpanHashes, mix, text_slices, words
@@ -31,8 +35,9 @@ from changelens.operators.components import connected_components, materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 48, 8
-#: Documents of a band with which the others are compared at once, after the first.
-_LEADERS = 128
+#: About so many documents of a band meet all others in one pass; more passes follow until none is left.
+_PER_PASS = 1024
+_SKETCH_LONGS = 16
 _STEP = np.uint64(0xD1B54A32D192ED03)
 _SLICE = 1 << 20
 
@@ -110,11 +115,20 @@ def _sign(bands: int, band_rows: int, batches: Iterator[pa.RecordBatch]) -> Iter
             content = np.zeros(n, np.uint64)
             np.add.at(content, rows, mix(parts ^ _STEP))
             size = np.bincount(rows, minlength=n)
-            where = pa.array(np.arange(n + 1, dtype=np.int32) * bands)
+            sketch = np.zeros(n * _SKETCH_LONGS, np.uint64)
+            bit = mix(parts + _STEP)
+            np.bitwise_xor.at(sketch, rows * _SKETCH_LONGS + (bit >> np.uint64(6)).astype(np.int64) % _SKETCH_LONGS,
+                              np.uint64(1) << (bit & np.uint64(63)))
             yield pa.RecordBatch.from_arrays(
                 [ids.slice(first, n), pa.array(content.view(np.int64)), pa.array(size.astype(np.int64)),
-                 pa.ListArray.from_arrays(where, pa.array(keys.view(np.int64).ravel()))],
-                ["doc_id", "content", "size", "bands"])
+                 _lists(keys, n), _lists(sketch, n)],
+                ["doc_id", "content", "size", "bands", "sketch"])
+
+
+def _lists(values: np.ndarray, n: int) -> pa.Array:
+    """The values as n lists of equal length."""
+    where = np.arange(n + 1, dtype=np.int32) * (values.size // max(n, 1))
+    return pa.ListArray.from_arrays(pa.array(where), pa.array(values.view(np.int64).ravel()))
 
 
 def _list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +144,24 @@ def _list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "parts"])
 
 
+def _may_match(similarity: float) -> Column:
+    """False only for pairs whose sketches prove that they differ in too many parts.
+
+    Every bit that differs stands for at least one part that only one of the two has.
+    """
+    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(_SKETCH_LONGS)), F.lit(0))
+    return differing <= (F.col("size") + F.col("other_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+
+
+def _links(pairs: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (head, other) whose weighted Jaccard similarity is at least ``similarity``."""
+    one = parts.select(F.col("doc_id").alias("head"), F.col("parts").alias("own"))
+    two = parts.select(F.col("doc_id").alias("other"), F.col("parts").alias("others"))
+    shared = F.size(F.array_intersect("own", "others"))
+    return materialize(pairs.join(one, "head").join(two, "other").where(
+        shared / (F.size("own") + F.size("others") - shared) >= similarity).select("head", "other"))
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
                            band_rows: int = BAND_ROWS) -> DataFrame:
     """Class of every document: doc_id, class_id (smallest doc_id of the class) and size in shingles.
@@ -140,49 +172,42 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     """
     source = documents.select("doc_id", "text")
     signed = materialize(source.mapInArrow(
-        partial(_sign, bands, band_rows), "doc_id long, content long, size long, bands array<long>"))
+        partial(_sign, bands, band_rows), "doc_id long, content long, size long, bands array<long>, sketch array<long>"))
     filled = signed.where("size > 0 and doc_id is not null")
     # One document stands for all with the same shingles.
     heads = materialize(filled.groupBy("content", "size").agg(
-        F.min("doc_id").alias("head"), F.min_by("bands", "doc_id").alias("bands")))
+        F.min("doc_id").alias("head"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("of")).select(
+        "content", "size", "head", "of.*"))
     waiting = heads.select("head", F.explode("bands").alias("band"))
     sizes = waiting.groupBy("band").count().where("count > 1")
     waiting = materialize(waiting.join(sizes, "band"))
     # How often others share a document's bands: the original of many altered copies has the most company.
     company = materialize(waiting.groupBy("head").agg(F.sum("count").alias("company")))
-    waiting = waiting.select("head", "band").join(company, "head")
     parts = materialize(source.join(company, source["doc_id"] == company["head"], "left_semi").mapInArrow(
         _list_parts, "doc_id long, parts array<int>"))
-    links = classes = None
-    leaders = 1
-    while True:
-        order = Window.partitionBy("band").orderBy(F.desc("company"), "head")
-        chosen = waiting.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
-        chosen = chosen.select("band", F.col("head").alias("first"), F.col("company").alias("most"))
-        later = (F.col("company") < F.col("most")) | ((F.col("company") == F.col("most")) & (F.col("head") > F.col("first")))
-        paired = materialize(waiting.join(chosen, "band").where(later))
-        if paired.isEmpty():
+    centres = waiting.join(company, "head").groupBy("band").agg(
+        F.max_by("head", F.struct("company", -F.col("head"))).alias("other"))
+    waiting = materialize(waiting.join(centres, "band").where("head != other").select("band", "head", "other"))
+    links = _links(waiting.select("head", "other").distinct(), parts, similarity)
+    for turn in count():
+        classes = materialize(connected_components(links, "other", "head").select(F.col("node").alias("head"), "component"))
+        labelled = waiting.join(classes, "head", "left").select("band", "head", F.coalesce("component", "head").alias("label"))
+        # A band whose waiting documents are of one class is settled. In others, those outside the largest class meet the rest.
+        split = labelled.groupBy("band", "label").count().groupBy("band").agg(
+            F.max_by("label", F.struct("count", "label")).alias("main"),
+            (F.sum("count") - F.max("count")).alias("outside")).where("outside > 0")
+        passes = F.ceil(F.col("outside") / _PER_PASS)
+        now = (F.col("label") != F.col("main")) & (F.pmod(F.xxhash64("head", "band", F.lit(turn)), passes) == 0)
+        unsettled = materialize(labelled.join(split, "band").withColumn("now", now).join(
+            heads.select("head", "size", "sketch"), "head").select("band", "head", "label", "now", "size", "sketch"))
+        if unsettled.isEmpty():
             break
-        one = parts.select(F.col("doc_id").alias("head"), F.col("parts").alias("own"))
-        two = parts.select(F.col("doc_id").alias("first"), F.col("parts").alias("other"))
-        shared = F.size(F.array_intersect("own", "other"))
-        tested = materialize(paired.select("head", "first").distinct().join(one, "head").join(two, "first").select(
-            "head", "first", (shared / (F.size("own") + F.size("other") - shared) >= similarity).alias("alike")))
-        new = tested.where("alike").select("head", "first")
-        links = new if links is None else links.unionByName(new)
-        # A band whose remaining documents are known to be of one class is settled.
-        classes = materialize(connected_components(links, "first", "head").select(F.col("node").alias("head"), "component"))
-        # Go on with those that match none of their band's chosen documents and were not chosen themselves.
-        told = paired.join(tested, ["head", "first"]).groupBy("band", "head", "company").agg(
-            F.max("alike").alias("matched"), F.count(F.lit(1)).alias("met"))
-        left = told.where((F.col("met") == leaders) & ~F.col("matched")).select("band", "head", "company")
-        left = left.join(classes, "head", "left").withColumn("label", F.coalesce("component", "head"))
-        open_bands = left.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("band")
-        waiting = materialize(left.join(open_bands, "band", "left_semi").select("head", "band", "company"))
-        leaders = _LEADERS
+        others = unsettled.where("now").select("band", *(F.col(c).alias(f"other_{c}") for c in ("head", "label", "size", "sketch")))
+        met = unsettled.join(others, "band").where("label != other_label and (not now or head < other_head)")
+        pairs = met.where(_may_match(similarity)).select("head", F.col("other_head").alias("other")).distinct()
+        links = links.unionByName(_links(pairs, parts, similarity))
+        waiting = unsettled.where("not now")
     members = signed.join(heads.select("content", "size", "head"), ["content", "size"], "left")
-    if classes is None:
-        return members.select("doc_id", F.coalesce("head", "doc_id").alias("class_id"), "size")
     return members.join(classes, "head", "left").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "head", "doc_id")).alias("class_id"), "size")
 
