@@ -69,10 +69,15 @@ def pipeline(seed: int = 7) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def fit(labelled: DataFrame, seed: int = 7) -> PipelineModel:
-    """Train on feature rows with a boolean ``bot`` label."""
-    train = labelled.withColumn("label", F.col("bot").cast("double"))
-    return pipeline(seed).fit(train)
+def fit(labelled: DataFrame, seed: int = 7, max_rows: int = 1_000_000) -> PipelineModel:
+    """Train on feature rows with a boolean ``bot`` label.
+
+    About ``max_rows`` of them are used, chosen by a hash of partition and
+    offset: boosting reads its rows many times, and more add little.
+    """
+    share = min(1.0, max_rows / max(labelled.count(), 1))
+    chosen = labelled.where(F.pmod(F.xxhash64("partition", "offset"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return pipeline(seed).fit(chosen.withColumn("label", F.col("bot").cast("double")))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

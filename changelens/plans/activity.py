@@ -7,7 +7,7 @@ and re-sent records count each time unless a report says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelens.functions.predicates import is_bot_name, is_human, is_ip_address
@@ -205,6 +205,18 @@ def first_seen_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.groupBy("wiki", "day").agg(F.count(F.lit(1)).alias("new_editors"))
 
 
+def editor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the human users first seen on a wiki on a day, how many are active there on that and each later day."""
+    df = _with_day(_non_null(_events(spark, data_dir, "wiki", "user", "timestamp"), "wiki", "user", "timestamp"))
+    days = df.where(F.col("day").isNotNull()).groupBy("wiki", "user").agg(F.collect_set("day").alias("days"))
+    active = days.select("wiki", F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    counts = active.groupBy("wiki", "cohort_day", "day").agg(F.count(F.lit(1)).alias("active_editors"))
+    # All users of a cohort are active on its first day.
+    size = F.max(F.when(F.col("day") == F.col("cohort_day"), F.col("active_editors"))).over(Window.partitionBy("wiki", "cohort_day"))
+    return counts.withColumn("cohort_size", size).select(
+        "wiki", "cohort_day", "day", "cohort_size", "active_editors", _share("active_editors", "cohort_size").alias("retention"))
+
+
 def bot_edits_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wiki, day and flagged bot account, the number of change events."""
     df = _events(spark, data_dir, "wiki", "user", "timestamp", human=False).where(F.col("bot"))

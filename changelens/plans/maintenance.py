@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from changelens import tables
 from changelens.functions.timecols import event_time, utc_day
+from changelens.operators.components import materialize
 from changelens.operators.merge import earliest_by_key, replace_by_key
 from changelens.plans import type_counts
 from changelens.plans.offsets import unconsumed
@@ -25,7 +26,7 @@ from changelens.schemas import ENVELOPE_FIELDS
 from changelens.session import scratch_path
 from changelens.sources.events import parse_records
 from changelens.sources.tables import read_count_history, read_records, table_path
-from changelens.sources.topic import after_positions, end_positions
+from changelens.sources.topic import end_positions, join_positions
 from changelens.streaming.jobs import raw_archive_job
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -45,6 +46,7 @@ def raw_record_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 # Event table -----------------------------------------------------------------
 
 EVENT_VALUES = ["wiki", "type", "user", "title", "event_time"]
+EVENT_KEY = ["meta_id", "partition", "offset"]
 EVENT_ORDER = ["record_time", "partition", "offset"]
 
 
@@ -56,14 +58,19 @@ def _event_rows(records: DataFrame) -> DataFrame:
     ).where(F.col("meta_id").isNotNull())
     # Clustering by meta_id serves both the de-duplication of copies and the
     # per-id aggregate with one shuffle.
-    return rows.repartition("meta_id").dropDuplicates(["meta_id", "partition", "offset"])
+    return rows.repartition("meta_id").dropDuplicates(EVENT_KEY)
+
+
+def merged_events(rows: DataFrame) -> DataFrame:
+    """One row per meta.id: the earliest copy by (record time, partition, offset) and the number of copies."""
+    out = earliest_by_key(rows, "meta_id", EVENT_ORDER, EVENT_VALUES)
+    return out.select("meta_id", "partition", "offset", "record_time", *EVENT_VALUES, "copies")
 
 
 def event_table(records: DataFrame) -> DataFrame:
     """One row per meta.id: the earliest copy by (record time, partition, offset)
     and the number of distinct records carrying the id."""
-    out = earliest_by_key(_event_rows(records), "meta_id", EVENT_ORDER, EVENT_VALUES)
-    return out.select("meta_id", "partition", "offset", "record_time", *EVENT_VALUES, "copies")
+    return merged_events(_event_rows(records))
 
 
 def event_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,43 +78,23 @@ def event_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_table(read_records(spark, data_dir))
 
 
-def _kind(df: DataFrame, kind: str) -> DataFrame:
-    return df.withColumn("kind", F.lit(kind))
+def upsert_event_table_job(spark: SparkSession, records: DataFrame, root: str) -> None:
+    """Add the records that the event table at ``root`` does not hold yet.
 
-
-def upsert_event_table_job(spark: SparkSession, records: DataFrame, root: str) -> str:
-    """Merge records beyond the table's saved positions into the event table.
-
-    The events and the per-partition positions they cover are written as one
-    version, so a failed run changes nothing and a re-run on the same input
-    finds no new records and leaves the table as it is.
+    The table keeps a row per record with an event id, and ``read_event_table``
+    merges the copies of an event. So records may come in any order, a
+    repeated run adds nothing, one that failed is completed by the next, and
+    rows once written are never rewritten.
     """
-    current = tables.read_current(spark, root)
-    if current is None:
-        fresh = records
-        old_events = None
-        old_pos = None
-    else:
-        old_events = current.where("kind = 'event'").drop("kind", "next_offset")
-        old_pos = current.where("kind = 'position'").select("partition", "next_offset")
-        fresh = after_positions(records, old_pos)
-    new_events = event_table(fresh)
-    merged = new_events
-    if old_events is not None:
-        both = old_events.select(*new_events.columns).unionByName(new_events)
-        merged = earliest_by_key(both, "meta_id", EVENT_ORDER, EVENT_VALUES, weight="copies")
-    positions = end_positions(fresh)
-    if old_pos is not None:
-        positions = old_pos.unionByName(positions).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
-    out = _kind(merged.withColumn("next_offset", F.lit(None).cast("long")), "event").unionByName(
-        _kind(positions, "position"), allowMissingColumns=True
-    )
-    return tables.replace(out, root, partition_by=("kind",))
+    rows = _event_rows(records)
+    rows.limit(0).write.mode("ignore").parquet(root)
+    known = spark.read.parquet(root).select(*EVENT_KEY)
+    rows.join(known, EVENT_KEY, "left_anti").write.mode("append").parquet(root)
 
 
-def read_event_table(spark: SparkSession, root: str) -> DataFrame | None:
-    current = tables.read_current(spark, root)
-    return None if current is None else current.where("kind = 'event'").drop("kind", "next_offset")
+def read_event_table(spark: SparkSession, root: str) -> DataFrame:
+    """The event table as one row per event id, from the earliest copy."""
+    return merged_events(spark.read.parquet(root).dropDuplicates(EVENT_KEY))
 
 
 # Quarantine ------------------------------------------------------------------
@@ -180,12 +167,13 @@ def consume_and_commit_job(spark: SparkSession, records: DataFrame, commits_path
     the new position for every partition that had records.
 
     Reading resumes at the latest committed position, not at the newest
-    record. Returns the commits that were appended.
+    record. The end positions are fixed first: records that arrive meanwhile
+    are neither processed nor committed. Returns the commits that were appended.
     """
     commits = spark.read.parquet(commits_path)
     pending = unconsumed(records, commits, group)
-    process(pending)
-    ends = end_positions(pending).withColumnRenamed("next_offset", "committed_offset")
+    ends = materialize(end_positions(pending).withColumnRenamed("next_offset", "committed_offset"))
+    process(join_positions(pending, ends, "inner").where("offset < committed_offset").select(*pending.columns))
     base = commits.agg(F.coalesce(F.max("commit_id"), F.lit(0))).first()[0]
     # One row per topic partition: the numbering window stays small.
     rows = ends.withColumn("commit_id", F.lit(base) + F.row_number().over(Window.orderBy("partition")))

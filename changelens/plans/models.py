@@ -62,7 +62,7 @@ def labelled_and_unlabelled(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_payloads(texts, "json", fields=classifier.FIELDS).drop("json")
     parsed = parsed.where(F.col("user").isNotNull() | (F.col("bot").isNull() & F.col("_obj")))
     parsed = materialize(parsed.withColumn("user", F.coalesce("user", F.lit(""))))
-    rows = materialize(classifier.features(parsed))
+    rows = materialize(classifier.features(parsed).drop("comment"))
     labelled = rows.where(F.col("bot").isNotNull() & (F.col("user") != ""))
     unlabelled = rows.where(F.col("bot").isNull() & F.col("_obj")).dropDuplicates(["partition", "offset"])
     return labelled, unlabelled

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from changelens.functions.timecols import seconds_between, truncate, utc_day
 from changelens.operators.scans import prior_max, running_sum
 from changelens.sources.tables import read_offset_commits, read_records
+from changelens.sources.topic import join_positions
 
 # Offsets per block of the ordered scans over a partition's records.
 OFFSET_BLOCK = 1 << 20
@@ -16,6 +17,8 @@ OUT_OF_ORDER_S = 60
 PROGRESS_EVERY = 100
 BURST_FACTOR = 5
 DEFAULT_GROUP = "type-counts"
+# Offsets per block in which records meet the commits that cover them.
+COMMIT_BLOCK = 4096
 
 
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +147,7 @@ def unconsumed(records: DataFrame, commits: DataFrame, group: str = DEFAULT_GROU
     positions = latest_commits(commits.where(F.col("consumer_group") == group)).select(
         "partition", F.col("committed_offset").alias("_from")
     )
-    recs = records.join(positions, "partition", "left")
+    recs = join_positions(records, positions)
     recs = recs.where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from")))
     return distinct_records(recs, "timestamp", "value")
 
@@ -152,3 +155,44 @@ def unconsumed(records: DataFrame, commits: DataFrame, group: str = DEFAULT_GROU
 def unconsumed_records(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Records the consumer group still has to read after its latest commit."""
     return unconsumed(read_records(spark, data_dir), read_offset_commits(spark, data_dir), group)
+
+
+def covering_times(commits: DataFrame) -> DataFrame:
+    """When offsets were first covered: consumer_group, partition, from_offset, to_offset (exclusive), done_at.
+
+    An offset is done at the earliest commit beyond it, so later rewinds don't matter.
+    """
+    steps = commits.where("committed_offset > 0").groupBy("consumer_group", "partition", "committed_offset").agg(
+        F.min("committed_at").alias("at"))
+    of = Window.partitionBy("consumer_group", "partition")
+    return steps.select(
+        "consumer_group", "partition", F.coalesce(F.lag("committed_offset").over(of.orderBy("committed_offset")), F.lit(0)).alias("from_offset"),
+        F.col("committed_offset").alias("to_offset"), F.min("at").over(of.orderBy(F.desc("committed_offset"))).alias("done_at"))
+
+
+def processing_delays(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per consumer group and hour of arrival: records, those still pending, and the delay of the others.
+
+    Records meet the commits within blocks of offsets, so a large partition is split.
+    """
+    waiting = distinct_records(records, "timestamp").select(
+        "partition", "offset", "timestamp", truncate("timestamp", 3600).alias("hour_start"),
+        F.floor(F.col("offset") / COMMIT_BLOCK).alias("block"))
+    blocks = F.sequence(F.floor(F.col("from_offset") / COMMIT_BLOCK), F.floor((F.col("to_offset") - 1) / COMMIT_BLOCK))
+    covered = covering_times(commits).withColumn("block", F.explode(blocks))
+    micros = F.unix_micros("done_at") - F.unix_micros("timestamp")
+    done = waiting.join(covered, ["partition", "block"]).where("offset >= from_offset and offset < to_offset").groupBy(
+        "consumer_group", "hour_start").agg(
+        F.count(F.lit(1)).alias("done"), (F.avg(micros) / 1e6).alias("avg_delay_s"), (F.max(micros) / 1e6).alias("max_delay_s"))
+    # Every group has a row for every hour; the group names are few.
+    groups = [F.lit(row[0]) for row in commits.select("consumer_group").distinct().collect()]
+    totals = waiting.groupBy("hour_start").agg(F.count(F.lit(1)).alias("records")).withColumn(
+        "consumer_group", F.explode(F.array(*groups).cast("array<string>")))
+    return totals.join(done, ["consumer_group", "hour_start"], "left").select(
+        "consumer_group", "hour_start", "records", (F.col("records") - F.coalesce("done", F.lit(0))).alias("pending"),
+        "avg_delay_s", "max_delay_s")
+
+
+def processing_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long records waited until a commit of each consumer group covered them, by hour of arrival."""
+    return processing_delays(read_records(spark, data_dir), read_offset_commits(spark, data_dir))

@@ -10,7 +10,9 @@ from changelens.functions.predicates import is_human
 from changelens.functions.timecols import MICROS, event_time, truncate, utc_day
 from changelens.operators.scans import prior_max
 from changelens.operators.windows import sliding_counts, tumbling_counts
-from changelens.sources.events import parsed_events
+from changelens.sources.events import parse_records, parsed_events
+from changelens.sources.tables import read_records
+from changelens.sources.topic import join_positions
 
 WINDOW_S = 300
 SLIDE_S = 10
@@ -39,6 +41,21 @@ def human_type_counts_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     return sliding_counts(human, "record_time", ["type"], WINDOW_S, SLIDE_S)
 
 
+def live_type_count_history(spark: SparkSession, data_dir: str, start: str = "2024-03-07 06:00:00+00:00") -> DataFrame:
+    """Count history of a job started at ``start`` on a running topic: type, count and load_dttm of each emission.
+
+    Each partition is read from its first record stamped at or after the start. The first
+    snapshots cover a window that is only partly filled.
+    """
+    since = F.lit(start).cast("timestamp")
+    records = read_records(spark, data_dir)
+    positions = records.where(F.col("timestamp") >= since).groupBy("partition").agg(F.min("offset").alias("next_offset"))
+    arrived = join_positions(records, positions, "inner").where("offset >= next_offset").select(*records.columns)
+    human = parse_records(arrived, fields=["bot", "type"]).where(is_human())
+    counts = sliding_counts(human, "record_time", ["type"], WINDOW_S, SLIDE_S)
+    return counts.where(F.col("window_end") > since).select("type", "count", F.col("window_end").alias("load_dttm"))
+
+
 def tumbling_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Human events per type in consecutive 5-second batches of record time."""
     human = human_rows(spark, data_dir)

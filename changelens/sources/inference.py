@@ -40,7 +40,9 @@ def reader_type_name(variant_type: Column) -> Column:
 def infer_batch(spark: SparkSession, batch: DataFrame, text: str = "value") -> DataFrame:
     """Parse one batch's JSON strings with a schema inferred from that batch alone."""
     texts = batch.select(F.col(text).cast("string")).where(F.col(text).isNotNull())
-    return spark.read.json(texts.rdd.map(lambda row: row[0]))
+    # The JSON reader takes a data set of strings, which Python's reader has no argument for.
+    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(spark._jsparkSession.read().json(strings), spark)
 
 
 def batch_records(df: DataFrame, batch_col: str, text: str = "json", keep: tuple[str, ...] = ()) -> DataFrame:

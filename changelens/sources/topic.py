@@ -54,14 +54,29 @@ def end_positions(records: DataFrame) -> DataFrame:
     return records.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
+#: Up to so many topic partitions (a few MB of positions) are sent to every task.
+MAX_BROADCAST_PARTITIONS = 100_000
+
+
+def join_positions(records: DataFrame, positions: DataFrame, how: str = "left") -> DataFrame:
+    """Records with the row of ``positions`` for their topic partition; there is one row per partition.
+
+    A topic has few partitions with many records each, so the positions are read
+    first and broadcast, and no record is shuffled. Should there be more than
+    ``MAX_BROADCAST_PARTITIONS``, the planner chooses the join.
+    """
+    rows = positions.limit(MAX_BROADCAST_PARTITIONS + 1).collect()
+    if len(rows) <= MAX_BROADCAST_PARTITIONS:
+        positions = F.broadcast(records.sparkSession.createDataFrame(rows, positions.schema))
+    return records.join(positions, "partition", how)
+
+
 def after_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after a saved position per partition (``partition, next_offset``).
 
-    Partitions without a saved position are read in full. The positions table
-    has one row per partition, so the join is planned as a broadcast when the
-    optimizer sees it small and as a shuffle join otherwise.
+    Partitions without a saved position are read in full.
     """
-    joined = records.join(positions, "partition", "left")
+    joined = join_positions(records, positions)
     kept = joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
     return kept.select(*records.columns)
 

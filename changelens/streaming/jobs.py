@@ -22,6 +22,7 @@ from changelens.operators.batches import inferred_batch_counts
 from changelens.sources.inference import infer_batch
 from changelens.functions.timecols import event_time
 from changelens.operators.windows import sum_panes, tumbling_counts
+from changelens.plans.pages import existing_pages, latest_changes, page_changes
 from changelens.schemas import SSE_CHUNK_SCHEMA
 from changelens.sources.events import parse_records
 from changelens.sources.sse import extract_sse_payloads
@@ -50,47 +51,52 @@ def stream_path(path: str) -> str:
     return path
 
 
-def sliding_counts_stream(stream: DataFrame, keys: tuple[str, ...] = ("type",), time_col: str = "record_time",
-                          delay: str = "0 seconds", extra_fields: tuple[str, ...] = ()) -> DataFrame:
-    """Sliding 5-minute / 10-second human counts of a record stream, in append mode.
+def sliding_counts_stream(stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Sliding 5-minute / 10-second human counts per type of a record stream, in append mode.
 
     Every parsed row enters the aggregate and advances the watermark; the
     human filter is applied inside the count (``count_if``) rather than as a
     filter, which the optimizer would push below the watermark. Windows whose
     count is zero are dropped by the writer.
     """
-    fields = sorted({"bot", "type", *keys, *extra_fields} - {"record_time"})
-    parsed = parse_records(stream, fields=fields, keep=("timestamp",))
-    if time_col == "event_time":
-        parsed = parsed.withColumn("event_time", event_time("timestamp"))
-    watermarked = parsed.withWatermark(time_col, delay)
-    human = is_human()
-    for k in keys:
-        human = human & F.col(k).isNotNull()
-    agg = watermarked.groupBy(F.window(time_col, WINDOW, SLIDE).alias("w"), *keys).agg(
-        F.count_if(human).alias("count")
-    )
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "count")
-
-
-def tumbling_counts_stream(stream: DataFrame, size: str = "5 seconds", delay: str = "0 seconds") -> DataFrame:
-    """Human counts per type in consecutive batches of record time, emitted in
-    append mode as each batch's window closes."""
-    parsed = parse_records(stream, fields=["bot", "type"], keep=("timestamp",))
-    agg = parsed.withWatermark("record_time", delay).groupBy(F.window("record_time", size).alias("w"), "type").agg(
-        F.count_if(is_human()).alias("count")
-    )
+    parsed = parse_records(stream, fields=["bot", "type"], keep=("timestamp",)).withWatermark("record_time", delay)
+    agg = parsed.groupBy(F.window("record_time", WINDOW, SLIDE).alias("w"), "type").agg(F.count_if(is_human()).alias("count"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "type", "count")
 
 
-def tumbling_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",
-                        delay: str = "0 seconds", trigger: dict | None = None, **kafka: str) -> StreamingQuery:
-    """The micro-batch counts (5-second batches of record time) that the sliding
-    counter sums, written as each batch closes."""
-    stream = read_earliest(spark, stream_path(source) if fmt != "kafka" else source, fmt=fmt, **kafka)
-    counts = tumbling_counts_stream(stream, delay=delay)
-    return for_each_batch(counts, ParquetBatchWriter(output, lambda b: b.where(F.col("count") > 0)), checkpoint,
-                          "append", trigger)
+def pane_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, keys: tuple[str, ...] = ("type",),
+                    time_col: str = "record_time", pane_s: int = 10, fmt: str = "parquet", trigger: dict | None = None,
+                    latest: bool = False, **kafka: str) -> StreamingQuery:
+    """Human events per key and short pane of time, written for each micro-batch.
+
+    ``read_window_counts`` sums the panes into windows. No record is ever too
+    late: it corrects the windows it belongs to.
+    """
+    reader = read_latest if latest else read_earliest
+    stream = reader(spark, stream_path(source) if fmt != "kafka" else source, fmt=fmt, **kafka)
+    own_time = time_col == "event_time"
+    fields = sorted({"bot", "type", *keys, *(["timestamp"] if own_time else [])})
+    parsed = parse_records(stream, fields=fields, keep=("timestamp",)).where(is_human())
+    if own_time:
+        parsed = parsed.withColumn("event_time", event_time("timestamp"))
+    counted = parsed.dropna(subset=[time_col, *keys])
+    writer = ParquetBatchWriter(output, lambda batch: tumbling_counts(batch, time_col, keys, pane_s))
+    return for_each_batch(counted, writer, checkpoint, "append", trigger)
+
+
+def read_window_counts(spark: SparkSession, output: str, keys: tuple[str, ...] = ("type",), length_s: int = 300,
+                       slide_s: int = 10) -> DataFrame:
+    """Counts per window and key from the panes of ``pane_counts_job``; ``slide_s`` is the length of its panes."""
+    panes = spark.read.parquet(output).groupBy("window_start", *keys).agg(F.sum("count").alias("count"))
+    return sum_panes(panes, keys, length_s, slide_s)
+
+
+def tumbling_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, **options) -> StreamingQuery:
+    """The micro-batch counts (5-second batches of record time) that the sliding counter sums.
+
+    Read them with ``read_window_counts(..., length_s=5, slide_s=5)``.
+    """
+    return pane_counts_job(spark, source, output, checkpoint, pane_s=5, **options)
 
 
 def history_rows(batch: DataFrame) -> DataFrame:
@@ -99,11 +105,6 @@ def history_rows(batch: DataFrame) -> DataFrame:
     return rows.select("type", "count", "load_dttm", "window_start", "window_end")
 
 
-def pane_rows(batch: DataFrame) -> DataFrame:
-    """Human events of a micro-batch per type and 10-second pane of record time."""
-    return tumbling_counts(batch.where(is_human()), "record_time", "type", 10)
-
-
 def human_activity_job(
     spark: SparkSession,
     source: str,
@@ -129,11 +130,10 @@ def human_activity_job(
     Every window is a snapshot with its end as load time. A replayed batch adds
     no rows, and a job with another checkpoint leaves earlier rows alone.
     """
+    if not jdbc and history_fmt == "parquet":
+        return pane_counts_job(spark, source, history, checkpoint, fmt=fmt, trigger=trigger, latest=latest, **kafka)
     reader = read_latest if latest else read_earliest
     stream = reader(spark, stream_path(source) if fmt != "kafka" else source, fmt=fmt, **kafka)
-    if not jdbc and history_fmt == "parquet":
-        parsed = parse_records(stream, fields=["bot", "type"], keep=("timestamp",))
-        return for_each_batch(parsed, ParquetBatchWriter(history, transform=pane_rows), checkpoint, "append", trigger)
     counts = sliding_counts_stream(stream, delay=delay)
     if jdbc:
         writer = JdbcBatchWriter(jdbc["url"], history, jdbc.get("properties", {}), transform=history_rows,
@@ -145,8 +145,7 @@ def human_activity_job(
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
     """The Parquet count history of ``human_activity_job`` as (type, count, load_dttm): one snapshot per window."""
-    panes = spark.read.parquet(history).groupBy("window_start", "type").agg(F.sum("count").alias("count"))
-    return sum_panes(panes, "type").select("type", "count", F.col("window_end").alias("load_dttm"))
+    return read_window_counts(spark, history).select("type", "count", F.col("window_end").alias("load_dttm"))
 
 
 def typed_decode_job(spark: SparkSession, source: str, fmt: str = "parquet", checkpoint: str | None = None,
@@ -221,23 +220,26 @@ def capture_ingest_job(spark: SparkSession, chunks: str, target: str, checkpoint
     return write_topic(records, target, checkpoint, topic, fmt, trigger, **kafka)
 
 
-def event_time_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",
-                          delay: str = "6 hours", trigger: dict | None = None, **kafka: str) -> StreamingQuery:
-    """Sliding counts per type on event time; windows are written once no row
-    within ``delay`` can change them."""
-    stream = read_earliest(spark, stream_path(source) if fmt != "kafka" else source, fmt=fmt, **kafka)
-    counts = sliding_counts_stream(stream, time_col="event_time", delay=delay, extra_fields=("timestamp",))
-    return for_each_batch(counts, ParquetBatchWriter(output, lambda b: b.where(F.col("count") > 0)), checkpoint,
-                          "append", trigger)
+def event_time_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, **options) -> StreamingQuery:
+    """Counts per type on the events' own time, late events included; read them with ``read_window_counts``."""
+    return pane_counts_job(spark, source, output, checkpoint, time_col="event_time", **options)
+
+
+def wiki_type_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, **options) -> StreamingQuery:
+    """Counts per wiki and type for per-site dashboards; read them with ``read_window_counts(..., ("wiki", "type"))``."""
+    return pane_counts_job(spark, source, output, checkpoint, keys=("wiki", "type"), **options)
 
 
-def wiki_type_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",
-                         delay: str = "0 seconds", trigger: dict | None = None, **kafka: str) -> StreamingQuery:
-    """Sliding counts per wiki and type on record time, for per-site dashboards."""
+def page_table_job(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",
+                   trigger: dict | None = None, **kafka: str) -> StreamingQuery:
+    """Keep the latest change of each page, deletions included; ``read_page_table`` gives the existing pages."""
     stream = read_earliest(spark, stream_path(source) if fmt != "kafka" else source, fmt=fmt, **kafka)
-    counts = sliding_counts_stream(stream, keys=("wiki", "type"), delay=delay)
-    return for_each_batch(counts, ParquetBatchWriter(output, lambda b: b.where(F.col("count") > 0)), checkpoint,
-                          "append", trigger)
+    return for_each_batch(page_changes(stream), ParquetBatchWriter(output, latest_changes), checkpoint, "append", trigger)
+
+
+def read_page_table(spark: SparkSession, output: str) -> DataFrame:
+    """Current state of the existing pages; a late or repeated change never replaces a newer one."""
+    return existing_pages(latest_changes(spark.read.parquet(output)))
 
 
 def user_sessions_job(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",

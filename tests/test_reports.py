@@ -276,7 +276,7 @@ def test_upsert_job_in_two_steps_equals_one_and_rerun_is_stable(spark, tmp_dir):
     from changelens.sources.tables import read_records
 
     records = read_records(spark, scale_dir("odd"))
-    first = records.where("offset < 600")
+    first = records.where("offset >= 600")
     one = f"{tmp_dir}/one"
     two = f"{tmp_dir}/two"
     maintenance.upsert_event_table_job(spark, records, one)

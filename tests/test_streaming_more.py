@@ -9,18 +9,28 @@ import os
 from collections import Counter
 
 
-from changelens.plans import activity, maintenance, offsets, type_counts
+from changelens.plans import activity, maintenance, offsets, pages, type_counts
 from changelens.schemas import ENVELOPE_SCHEMA
 from changelens.sources.tables import read_offset_commits, read_records
 from changelens.sources.topic import end_positions, read_latest
 from changelens.streaming import jobs
 from tests.conftest import scale_dir
-from tests.streams import envelope
+from tests.streams import envelope, write_batch
 
 NOW = {"availableNow": True}
 FAR = 10**9  # seconds after 2024-01-01: a record that closes every window
 
 
+def _run_in_parts(job, spark, tmp_dir, **kw):
+    """Run the job on the sample in three parts, the latest offsets first, each after a restart."""
+    out, ck, src = (os.path.join(tmp_dir, n) for n in ("out", "ck", "src"))
+    records = read_records(spark, scale_dir("odd"))
+    for i, part in enumerate(("offset >= 700", "offset < 300", "offset >= 300 and offset < 700")):
+        records.where(part).write.parquet(os.path.join(src, f"b{i}"))
+        job(spark, src + "/*", out, ck, trigger=NOW, **kw).awaitTermination()
+    return out
+
+
 def _run_two_batches(job, spark, tmp_dir, **kw):
     """Run the job on the sample, stop, add a far-future record and resume on
     the same checkpoint, which closes every window."""
@@ -38,14 +48,14 @@ def _bag(df, cols):
 
 
 def test_event_time_stream_equals_batch(spark, tmp_dir):
-    got = _run_two_batches(jobs.event_time_counts_job, spark, tmp_dir, delay="1 second")
+    got = jobs.read_window_counts(spark, _run_in_parts(jobs.event_time_counts_job, spark, tmp_dir))
     cols = ["window_start", "window_end", "type", "count"]
     want = type_counts.event_time_sliding_counts(spark, scale_dir("odd"))
     assert _bag(got, cols) == _bag(want, cols)
 
 
 def test_wiki_stream_equals_batch(spark, tmp_dir):
-    got = _run_two_batches(jobs.wiki_type_counts_job, spark, tmp_dir)
+    got = jobs.read_window_counts(spark, _run_in_parts(jobs.wiki_type_counts_job, spark, tmp_dir), ("wiki", "type"))
     cols = ["window_start", "window_end", "wiki", "type", "count"]
     want = type_counts.wiki_type_counts_sliding(spark, scale_dir("odd"))
     assert _bag(got, cols) == _bag(want, cols)
@@ -95,12 +105,33 @@ def test_consume_and_commit(spark, tmp_dir):
 
 
 def test_tumbling_stream_equals_batch(spark, tmp_dir):
-    got = _run_two_batches(jobs.tumbling_counts_job, spark, tmp_dir)
+    got = jobs.read_window_counts(spark, _run_in_parts(jobs.tumbling_counts_job, spark, tmp_dir), length_s=5, slide_s=5)
     cols = ["window_start", "window_end", "type", "count"]
     want = type_counts.tumbling_type_counts(spark, scale_dir("odd"))
     assert _bag(got, cols) == _bag(want, cols)
 
 
+def test_page_table_stream_equals_batch(spark, tmp_dir):
+    got = jobs.read_page_table(spark, _run_in_parts(jobs.page_table_job, spark, tmp_dir))
+    want = pages.current_page_table(spark, scale_dir("odd"))
+    assert want.count() > 0 and _bag(got, want.columns) == _bag(want, want.columns)
+
+
+def test_records_that_arrive_during_processing_stay_uncommitted(spark, tmp_dir):
+    src, commits_path = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "commits")
+    write_batch(spark, src, "b0", [envelope(i, "edit", i) for i in range(5)])
+    read_offset_commits(spark, scale_dir("odd")).where("false").write.parquet(commits_path)
+    seen = []
+
+    def process(batch):
+        write_batch(spark, src, "b1", [envelope(9, "edit", 5)])
+        seen.extend(r["offset"] for r in batch.collect())
+
+    records = spark.read.schema(ENVELOPE_SCHEMA).parquet(src + "/*")
+    appended = maintenance.consume_and_commit_job(spark, records, commits_path, "audit", process)
+    assert sorted(seen) == [0, 1, 2, 3, 4] and [r["committed_offset"] for r in appended.collect()] == [5]
+
+
 def test_publish_backfill(spark, tmp_dir):
     from changelens.plans import capture
 
