@@ -3,7 +3,7 @@ and recovery of events the relay never published."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.functions.decode import parse_payloads
@@ -45,13 +45,18 @@ def topic_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per capture process and hour: payloads, those with an id, those that reached the topic."""
-    captured = captured_ids(spark, data_dir)
+    # Counted by id before the join: payloads without an id, or with a common one, are one row per hour.
+    captured = captured_ids(spark, data_dir).groupBy(
+        "capture", truncate("received_at", 3600).alias("hour_start"), "meta_id").agg(F.count(F.lit(1)).alias("n"))
     seen = topic_ids(spark, data_dir).withColumn("_in_topic", F.lit(True))
-    joined = captured.join(seen, "meta_id", "left")
-    out = joined.groupBy("capture", truncate("received_at", 3600).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("payloads"),
-        F.count("meta_id").alias("with_id"),
-        F.count_if(F.col("_in_topic").isNotNull()).alias("in_topic"),
+
+    def total(kept: Column) -> Column:
+        return F.sum(F.when(kept, F.col("n")).otherwise(0))
+
+    out = captured.join(seen, "meta_id", "left").groupBy("capture", "hour_start").agg(
+        F.sum("n").alias("payloads"),
+        total(F.col("meta_id").isNotNull()).alias("with_id"),
+        total(F.col("_in_topic").isNotNull()).alias("in_topic"),
     )
     return out.withColumn("missing", F.col("with_id") - F.col("in_topic"))
 

@@ -52,9 +52,10 @@ def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose time lags more than 60 s behind an earlier record of the partition."""
     recs = read_records(spark, data_dir).select(
         "partition", "offset", "timestamp", F.floor(F.col("offset") / OFFSET_BLOCK).alias("_block")
-    )
+    ).where("partition is not null and _block is not null")
     # One shuffle clusters the records by (partition, block); the copies are
-    # dropped and the in-block scan runs within that clustering.
+    # dropped and the in-block scan runs within that clustering. As null keys are
+    # gone before it, the block maxima reuse the same shuffle.
     recs = recs.repartition("partition", "_block").dropDuplicates(["partition", "_block", "offset"])
     scanned = prior_max(recs, ["partition"], "_block", "offset", "timestamp", "prior_max")
     behind = seconds_between("prior_max", "timestamp")

@@ -54,6 +54,17 @@ def end_positions(records: DataFrame) -> DataFrame:
     return records.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
+def start_positions(spark: SparkSession, source: str, kept_at: str, fmt: str = "parquet") -> DataFrame:
+    """The end positions of a topic's files when a job first started.
+
+    They are kept in the folder ``kept_at``, so that a restarted job also reads
+    what arrived while it was down.
+    """
+    records = spark.read.schema(ENVELOPE_SCHEMA).format(fmt).load(source)
+    end_positions(records).write.mode("ignore").parquet(kept_at)
+    return spark.read.parquet(kept_at)
+
+
 #: Up to so many topic partitions (a few MB of positions) are sent to every task.
 MAX_BROADCAST_PARTITIONS = 100_000
 
@@ -92,8 +103,8 @@ def read_latest(
     """Stream only records that arrive after the start, without committing offsets.
 
     With Kafka this is ``startingOffsets='latest'``. For files, ``positions``
-    holds the per-partition ``next_offset`` saved at start (see ``end_positions``)
-    and only records at or after it are kept.
+    holds the per-partition ``next_offset`` saved at start (see ``start_positions``)
+    and only records at or after it are kept. Without ``positions``, files are read from the start.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").options(**kafka_options(source, topic, "latest", **kafka))

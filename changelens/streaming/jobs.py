@@ -26,7 +26,7 @@ from changelens.plans.pages import existing_pages, latest_changes, page_changes
 from changelens.schemas import SSE_CHUNK_SCHEMA
 from changelens.sources.events import parse_records
 from changelens.sources.sse import extract_sse_payloads
-from changelens.sources.topic import read_earliest, read_latest
+from changelens.sources.topic import read_earliest, read_latest, start_positions
 from changelens.streaming.sinks import (
     DeltaBatchWriter,
     JdbcBatchWriter,
@@ -51,6 +51,16 @@ def stream_path(path: str) -> str:
     return path
 
 
+def _topic_stream(spark: SparkSession, source: str, checkpoint: str, fmt: str, latest: bool, **kafka: str) -> DataFrame:
+    """The topic from its oldest record or, with ``latest``, from its end when the job first started."""
+    if fmt == "kafka":
+        return (read_latest if latest else read_earliest)(spark, source, fmt=fmt, **kafka)
+    path = stream_path(source)
+    if not latest:
+        return read_earliest(spark, path, fmt=fmt, **kafka)
+    return read_latest(spark, path, start_positions(spark, path, f"{checkpoint}/start-positions", fmt), fmt=fmt, **kafka)
+
+
 def sliding_counts_stream(stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Sliding 5-minute / 10-second human counts per type of a record stream, in append mode.
 
@@ -72,8 +82,7 @@ def pane_counts_job(spark: SparkSession, source: str, output: str, checkpoint: s
     ``read_window_counts`` sums the panes into windows. No record is ever too
     late: it corrects the windows it belongs to.
     """
-    reader = read_latest if latest else read_earliest
-    stream = reader(spark, stream_path(source) if fmt != "kafka" else source, fmt=fmt, **kafka)
+    stream = _topic_stream(spark, source, checkpoint, fmt, latest, **kafka)
     own_time = time_col == "event_time"
     fields = sorted({"bot", "type", *keys, *(["timestamp"] if own_time else [])})
     parsed = parse_records(stream, fields=fields, keep=("timestamp",)).where(is_human())
@@ -132,8 +141,7 @@ def human_activity_job(
     """
     if not jdbc and history_fmt == "parquet":
         return pane_counts_job(spark, source, history, checkpoint, fmt=fmt, trigger=trigger, latest=latest, **kafka)
-    reader = read_latest if latest else read_earliest
-    stream = reader(spark, stream_path(source) if fmt != "kafka" else source, fmt=fmt, **kafka)
+    stream = _topic_stream(spark, source, checkpoint, fmt, latest, **kafka)
     counts = sliding_counts_stream(stream, delay=delay)
     if jdbc:
         writer = JdbcBatchWriter(jdbc["url"], history, jdbc.get("properties", {}), transform=history_rows,

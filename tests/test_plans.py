@@ -43,6 +43,13 @@ def test_scans_read_only_needed_columns(spark, name, columns):
     assert f"ReadSchema: struct<{columns}>" in _plan(spark, name)
 
 
+def test_out_of_order_records_shuffles_the_topic_once(spark):
+    df = REPORTS["out_of_order_records"](spark, scale_dir("sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
+
+
 def test_sliding_counts_combine_before_expanding(spark):
     plan = _plan(spark, "human_type_counts_sliding")
     # The pane aggregate (partial, shuffle, final) runs below the window expansion.

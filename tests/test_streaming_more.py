@@ -15,7 +15,7 @@ from changelens.sources.tables import read_offset_commits, read_records
 from changelens.sources.topic import end_positions, read_latest
 from changelens.streaming import jobs
 from tests.conftest import scale_dir
-from tests.streams import envelope, write_batch
+from tests.streams import EPOCH, envelope, write_batch
 
 NOW = {"availableNow": True}
 FAR = 10**9  # seconds after 2024-01-01: a record that closes every window
@@ -83,6 +83,16 @@ def test_read_latest_keeps_only_new_records(spark, tmp_dir):
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in second.collect())
 
 
+def test_latest_job_counts_what_arrives_after_its_first_start(spark, tmp_dir):
+    out, ck, src = (os.path.join(tmp_dir, n) for n in ("out", "ck", "src"))
+    for i, seconds in enumerate((0, 100, 200)):
+        write_batch(spark, src, f"b{i}", [envelope(seconds, "edit", i)])
+        # The third record arrives while the job is down.
+        jobs.pane_counts_job(spark, src + "/*", out, ck, trigger=NOW, latest=True).awaitTermination()
+    starts = [r.window_start.timestamp() for r in spark.read.parquet(out).collect()]
+    assert sorted(s - EPOCH.timestamp() for s in starts) == [100, 200]
+
+
 def test_consume_and_commit(spark, tmp_dir):
     data_dir = scale_dir("odd")
     commits_path = os.path.join(tmp_dir, "commits")
