@@ -1,17 +1,17 @@
-"""Removal of repeated lines: exact copies and lines one edit away from an earlier line.
-
-The similarity join follows the pigeonhole rule for strings within ``t`` edits:
-cut into ``t + 1`` segments, at least one segment survives unchanged. With one
-edit, either the first or the last half of a line is intact, so lines are
-looked up by the hashes of their halves. Half lengths change only every 32
-characters; a line on such a border is looked up both ways, which makes the
-index aware of lengths that differ by one.
-
-Lines that share a half with a different line are cut further, into pieces of
-32 characters: all but one piece must agree. Within such a group the pieces are
-matched by what is left when one character is deleted, so a large group of
-lines that differ in one place never forms all its pairs. Every remaining pair
-is verified by a banded edit distance. Everything runs as SQL expressions.
+"""Removal of repeated lines: exact copies and lines a few edits away from an earlier line.
+
+A line of ``n`` characters may differ from an earlier one by ``sqrt(n / spread)``
+edits, so a longer line may differ in more places. The similarity join follows
+the pigeonhole rule for strings within ``t`` edits: of ``t + 1`` segments at least
+one survives unchanged. The first half of the segments is counted from the start
+of the line and the second half from its end. Some intact segment then has no more
+edits on its outer side than there are segments there, which bounds how far it can
+have moved. The segments of the shorter line are looked up by length class, number
+and content at just those places of the longer one.
+
+Most lines of a large group of similar lines are near the earliest of them. They are
+compared with that one first, and only lines it doesn't settle meet the others.
+Every pair is verified by a banded edit distance. Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from changelens.operators.components import materialize
 
 #: Shorter lines are never removed: headings, list marks and closing words repeat for good reason.
 MIN_CHARS = 32
-_PIECE = 32
+#: A line of n characters may have sqrt(n / SPREAD) edits: 2 at 32 characters, 5 at 100, 10 at 400.
+SPREAD = 4
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -31,74 +32,82 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.length("line") >= MIN_CHARS).withColumn("h", F.xxhash64("line"))
 
 
-def _half_keys() -> Column:
-    """Hashes of a line's first and last characters, about half of it each; two more on a length border."""
-    def pair(half: Column) -> list[Column]:
-        return [F.xxhash64(F.lit(0), half, F.substring("line", F.lit(1), half)),
-                F.xxhash64(F.lit(1), half, F.substring("line", -half, half))]
+def _edits(size: Column, spread: int) -> Column:
+    return F.floor(F.sqrt(size / spread)).cast("int")
 
-    size = F.length("line")
-    half = F.floor(size / 32).cast("int") * 16
-    border = (size % 32 == 0) & (size > 32)
-    return F.when(border, F.array(*pair(half), *pair(half - 16))).otherwise(F.array(*pair(half)))
 
+def _segments(moved: bool) -> Column:
+    """Keys of a line's segments in its length class; with ``moved``, at all places they can have moved to."""
+    def places(k: Column) -> Column:
+        left = k * 2 <= F.col("edits")
+        reach = F.when(left, k).otherwise(F.col("edits") - k)
+        start = F.when(left, k * F.col("width")).otherwise(F.col("size") - (F.col("edits") - k + 1) * F.col("width"))
+        if not moved:
+            return F.array(F.xxhash64("edits", k, F.substring("line", start + 1, F.col("width"))))
+        # Cut from the segment's surroundings: finding a place in a long line takes longer.
+        around = F.array(F.substring("line", start - reach + 1, F.col("width") + reach * 2))
+        return F.flatten(F.transform(around, lambda part: F.transform(
+            F.sequence(F.lit(1), reach * 2 + 1), lambda i: F.xxhash64("edits", k, F.substring(part, i, F.col("width"))))))
 
-def _piece_keys() -> Column:
-    """For each piece: a hash of all that surrounds it, and the piece. Twice, as the other line may be longer by one."""
-    size = F.length("line")
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), "edits"), places)))
 
-    def around(start: Column, longer: int) -> Column:
-        rest = F.greatest(size - start - F.lit(_PIECE - longer), F.lit(0))
-        return F.struct(
-            F.xxhash64(start, rest, F.substring("line", F.lit(1), start),
-                       F.when(rest > 0, F.substring("line", -rest, rest)).otherwise("")).alias("key"),
-            F.substring("line", start + 1, size - start - rest).alias("piece"))
 
-    starts = F.sequence(F.lit(0), size - 1, F.lit(_PIECE))
-    return F.array_distinct(F.flatten(F.transform(starts, lambda s: F.array(around(s, 0), around(s, 1)))))
+def _near(pairs: DataFrame, texts: DataFrame, spread: int) -> DataFrame:
+    """Ids of the pairs (id, other) whose lines are within the edits of the shorter one."""
+    both = pairs.distinct().join(texts.select("id", "line"), "id").join(
+        texts.select(F.col("id").alias("other"), F.col("line").alias("other_line")), "other")
+    edits = _edits(F.least(F.length("line"), F.length("other_line")), spread)
+    return both.where(F.call_function("levenshtein", "line", "other_line", edits) >= 0).select("id").distinct()
 
 
-def _shortened(piece: Column) -> Column:
-    """The piece itself and the piece without each of its characters."""
-    cut = F.transform(F.sequence(F.lit(0), F.length(piece)), lambda i: F.concat(
-        F.substring(piece, F.lit(1), i), F.substring(piece, i + 2, F.length(piece))))
-    return F.array_distinct(cut)
+def late_lines(texts: DataFrame, spread: int = SPREAD) -> DataFrame:
+    """Ids of the lines that are a few edits away from a line that occurs earlier.
 
-
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose key occurs with at least two different lines."""
-    keys = rows.groupBy(key).agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a != b").select(key)
-    return rows.join(keys, key, "left_semi")
-
-
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs (h, other) of hashes of different lines one edit apart, each pair once, h < other."""
-    suspects = _shared(lines.select("h", F.explode(_half_keys()).alias("half")), "half").select("h").distinct()
-    texts = lines.select("h", "line").join(suspects, "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"))
-    pieces = materialize(texts.select("h", F.explode(_piece_keys()).alias("p")).select("h", "p.key", "p.piece"))
-    close = materialize(_shared(pieces, "key").select(
-        "h", "key", "piece", F.explode(_shortened(F.col("piece"))).alias("short")))
-    other = close.select("key", "short", F.col("h").alias("other"), F.col("piece").alias("other_piece"))
-    return close.join(other, ["key", "short"]).where("h < other").where(
-        F.levenshtein("piece", "other_piece", 1) >= 0).select("h", "other").distinct()
-
-
-def repeated_lines(documents: DataFrame) -> DataFrame:
+    ``texts`` has each different line once: id, line and first, its earliest place.
+    """
+    places = texts.select("id", "first", F.length("line").alias("size"))
+    # A length class holds the lines with equally many edits; the shorter line may be in the class below.
+    most = _edits(F.col("size"), spread)
+    classes = F.when(F.col("size") - most + 1 < most * most * spread, F.array(most, most - 1)).otherwise(F.array(most))
+    shortest = F.greatest(F.col("edits") * F.col("edits") * spread, F.lit(MIN_CHARS))
+    cut = texts.withColumn("size", F.length("line")).select("*", F.explode(classes).alias("edits")).withColumn(
+        "width", F.floor(shortest / (F.col("edits") + 1)).cast("int"))
+    owned = cut.where(F.col("edits") == most).select("id", "first", "size", F.explode(_segments(False)).alias("key"))
+    owners = owned.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+    found = materialize(cut.select("id", F.explode(_segments(True)).alias("key")).join(owners.hint("shuffle_hash"), "key").where(
+        "id != a or id != b").select("key", "id"))
+    longer = materialize(found.join(places, "id"))
+    shorter = materialize(owned.join(found.select("key").distinct(), "key", "left_semi"))
+
+    members = longer.unionByName(shorter)
+    earliest = members.groupBy("key").agg(F.min(F.struct("first", "id", "size")).alias("e"))
+    close = F.abs(F.col("size") - F.col("other_size")) <= _edits(F.least("size", "other_size"), spread)
+    heads = earliest.select("key", F.col("e.id").alias("other"), F.col("e.size").alias("other_size"))
+    settled = materialize(_near(members.join(heads, "key").where("id != other").where(close).select("id", "other"), texts, spread))
+
+    def against(later: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.select("key", F.col("id").alias("other"), F.col("first").alias("earlier"), F.col("size").alias("other_size"))
+        return later.join(settled, "id", "left_anti").join(others, "key").where("earlier < first").where(close).select("id", "other")
+
+    rest = _near(against(longer, shorter).unionByName(against(shorter, longer)), texts, spread)
+    return settled.unionByName(rest)
+
+
+def repeated_lines(documents: DataFrame, spread: int = SPREAD) -> DataFrame:
     """Numbers of the lines to remove, per document that has any: doc_id, removed (sorted array, from 0).
 
     The earliest copy of a line stays, by doc_id and line number; a line of at least
-    32 characters goes if it equals an earlier one or is one edit away from a line that
-    occurs earlier. Rows with the same doc_id count as one document; a null id comes first.
+    32 characters goes if it equals an earlier one or is at most sqrt(n / spread) edits away
+    from a line that occurs earlier, where n is the length of the shorter of the two.
+    Rows with the same doc_id count as one document; a null id comes first.
     """
     lines = _lines(documents)
     place = F.struct("doc_id", "n")
-    pairs = materialize(similar_lines(lines))
-    near = pairs.select("h", "other").unionByName(pairs.select(F.col("other").alias("h"), F.col("h").alias("other")))
-    firsts = materialize(lines.groupBy("h").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")))
-    met = near.join(firsts.select("h", "first"), "h").join(
-        firsts.select(F.col("h").alias("other"), F.col("first").alias("earlier")), "other")
-    late = met.where("earlier < first").select("h").distinct().withColumn("late", F.lit(True))
-    marked = firsts.join(late, "h", "left").where("copies > 1 or late")
+    firsts = materialize(lines.groupBy("h").agg(
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"))
+        .withColumn("id", F.monotonically_increasing_id()))
+    late = late_lines(firsts.select("id", "first", "line"), spread).withColumn("late", F.lit(True))
+    marked = firsts.select("id", "h", "first", "copies").join(late, "id", "left").where("copies > 1 or late")
     gone = lines.select("doc_id", "n", "h").join(marked, "h").where(F.col("late").isNotNull() | (place != F.col("first")))
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("n")).alias("removed"))
 

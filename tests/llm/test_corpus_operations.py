@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -94,7 +95,7 @@ def test_repeated_lines_match_brute_force(spark):
     for i, t in enumerate(texts):
         for n, line in enumerate((t or "").split("\n")):
             if len(line) >= line_dedup.MIN_CHARS:
-                if any(abs(len(line) - len(e)) < 2 and _edits(line, e) < 2 for e in earlier):
+                if any(_edits(line, e) <= math.isqrt(min(len(line), len(e)) // line_dedup.SPREAD) for e in earlier):
                     want.setdefault(i, []).append(n)
                 earlier.append(line)
     assert got == want
@@ -103,6 +104,27 @@ def test_repeated_lines_match_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} >= {len(texts) - 1, len(texts) - 2, len(texts) - 3}
 
 
+def _edited(rng, line, edits):
+    for _ in range(edits):
+        at, kind = rng.randrange(len(line)), rng.randrange(3)
+        line = line[:at] + rng.choice("#é+") * (kind > 0) + line[at + (kind < 2):]
+    return line
+
+
+def test_longer_lines_may_differ_in_more_places(spark):
+    rng, lines = random.Random(4), []
+    for size in (32, 35, 36, 37, 63, 64, 66, 99, 100, 103, 143, 144, 150, 260):
+        base = _text(size, 60)[:size]
+        allowed = math.isqrt(size // line_dedup.SPREAD)
+        lines += [base, *(_edited(rng, base, n) for n in (1, 2, allowed, allowed, allowed, allowed + 1, 2 * allowed))]
+        lines += ["+" * allowed + base, base + "+" * allowed, base[allowed:] + "+"]
+    rng.shuffle(lines)
+    got = {r["doc_id"] for r in line_dedup.repeated_lines(_documents(spark, lines)).collect()}
+    long = [(i, x) for i, x in enumerate(lines) if len(x) >= line_dedup.MIN_CHARS]
+    assert got == {i for i, x in long if any(
+        j < i and _edits(x, y) <= math.isqrt(min(len(x), len(y)) // line_dedup.SPREAD) for j, y in long)}
+
+
 def test_benchmark_passages_are_found_with_few_edits(spark):
     items = [_text(s, 30) for s in range(50, 54)]
     changed = items[1][:40] + "Q" + items[1][41:90] + items[1][91:]
