@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from changelens.operators.components import materialize
 
-#: Shorter lines are never removed: headings, list marks and closing words repeat for good reason.
+#: Shorter lines are removed only as exact copies: a few edits make another heading or closing word of them.
 MIN_CHARS = 32
 #: A line of n characters may have sqrt(n / SPREAD) edits: 2 at 32 characters, 5 at 100, 10 at 400.
 SPREAD = 4
@@ -29,7 +29,7 @@ SPREAD = 4
 
 def _lines(documents: DataFrame) -> DataFrame:
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("n", "line"))
-    return lines.where(F.length("line") >= MIN_CHARS).withColumn("h", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("h", F.xxhash64("line"))
 
 
 def _edits(size: Column, spread: int) -> Column:
@@ -96,17 +96,18 @@ def late_lines(texts: DataFrame, spread: int = SPREAD) -> DataFrame:
 def repeated_lines(documents: DataFrame, spread: int = SPREAD) -> DataFrame:
     """Numbers of the lines to remove, per document that has any: doc_id, removed (sorted array, from 0).
 
-    The earliest copy of a line stays, by doc_id and line number; a line of at least
-    32 characters goes if it equals an earlier one or is at most sqrt(n / spread) edits away
-    from a line that occurs earlier, where n is the length of the shorter of the two.
+    The earliest copy of a line stays, by doc_id and line number. A line goes if it equals an
+    earlier one or if, both having at least 32 characters, it is at most sqrt(n / spread) edits away
+    from a line that occurs earlier, where n is the length of the shorter of the two. Blank lines stay.
     Rows with the same doc_id count as one document; a null id comes first.
     """
     lines = _lines(documents)
     place = F.struct("doc_id", "n")
     firsts = materialize(lines.groupBy("h").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"))
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.first(F.when(F.length("line") >= MIN_CHARS, F.col("line"))).alias("line"))
         .withColumn("id", F.monotonically_increasing_id()))
-    late = late_lines(firsts.select("id", "first", "line"), spread).withColumn("late", F.lit(True))
+    late = late_lines(firsts.where(F.col("line").isNotNull()).select("id", "first", "line"), spread).withColumn("late", F.lit(True))
     marked = firsts.select("id", "h", "first", "copies").join(late, "id", "left").where("copies > 1 or late")
     gone = lines.select("doc_id", "n", "h").join(marked, "h").where(F.col("late").isNotNull() | (place != F.col("first")))
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("n")).alias("removed"))

@@ -89,13 +89,14 @@ def test_repeated_lines_match_brute_force(spark):
             lines.append(rng.choice([line, line[:at] + "#" + line[at + 1:], line[:at] + "#" + line[at:], line[:at] + line[at + 1:],
                                      line[:at // 2] + "##" + line[at // 2:]]))
     rng.shuffle(lines)
-    texts = ["\n".join(lines[i:i + 4]) for i in range(0, len(lines), 4)] + [None, "", "short\nshort"]
+    texts = ["\n".join(lines[i:i + 4]) for i in range(0, len(lines), 4)] + [None, "", "short\n\n \nshort\n\n \nshorts"]
     got = {r["doc_id"]: r["removed"] for r in line_dedup.repeated_lines(_documents(spark, texts)).collect()}
     earlier, want = [], {}
     for i, t in enumerate(texts):
         for n, line in enumerate((t or "").split("\n")):
-            if len(line) >= line_dedup.MIN_CHARS:
-                if any(_edits(line, e) <= math.isqrt(min(len(line), len(e)) // line_dedup.SPREAD) for e in earlier):
+            if line.strip():
+                if line in earlier or any(_edits(line, e) <= math.isqrt(min(len(line), len(e)) // line_dedup.SPREAD) for e in earlier
+                                          if min(len(line), len(e)) >= line_dedup.MIN_CHARS):
                     want.setdefault(i, []).append(n)
                 earlier.append(line)
     assert got == want
