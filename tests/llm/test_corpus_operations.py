@@ -112,6 +112,13 @@ def _edited(rng, line, edits):
     return line
 
 
+@pytest.mark.parametrize("size", [32, 64, 96])
+def test_a_line_with_one_more_character_repeats_the_shorter_one(spark, size):
+    line = _text(size, 40)[:size]
+    for texts in ([line, line + "."], [line + "\r", line]):
+        assert [r["doc_id"] for r in line_dedup.repeated_lines(_documents(spark, texts)).collect()] == [1]
+
+
 def test_longer_lines_may_differ_in_more_places(spark):
     rng, lines = random.Random(4), []
     for size in (32, 35, 36, 37, 63, 64, 66, 99, 100, 103, 143, 144, 150, 260):
