@@ -17,13 +17,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def gap_sessions(df: DataFrame, keys: Sequence[str], time_s: str, gap_s: int = 1800) -> DataFrame:
-    """One row per session: keys, ``session_start_s``, ``session_end_s``, ``events``."""
-    ks = list(keys)
-    bucket = F.floor(F.col(time_s) / gap_s).alias("_bucket")
-    per_bucket = df.groupBy(*ks, bucket).agg(
+def session_parts(df: DataFrame, keys: Sequence[str], time_s: str, gap_s: int = 1800) -> DataFrame:
+    """First time, last time and number of events per key and bucket; ``join_parts`` makes sessions of them."""
+    return df.groupBy(*keys, F.floor(F.col(time_s) / gap_s).alias("_bucket")).agg(
         F.min(time_s).alias("_first"), F.max(time_s).alias("_last"), F.count(F.lit(1)).alias("_n")
     )
+
+
+def join_parts(parts: DataFrame, keys: Sequence[str], gap_s: int = 1800) -> DataFrame:
+    """Sessions, as of ``gap_sessions``, from parts that may have been counted at different times."""
+    ks = list(keys)
+    per_bucket = parts.groupBy(*ks, "_bucket").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n")
+    )
     w = Window.partitionBy(*ks).orderBy("_bucket")
     starts = per_bucket.withColumn("_prev_last", F.lag("_last").over(w)).withColumn(
         "_new", (F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_s)).cast("int")
@@ -33,3 +39,8 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_s: str, gap_s: int = 1
         F.min("_first").alias("session_start_s"), F.max("_last").alias("session_end_s"),
         F.sum("_n").cast("long").alias("events"),
     ).drop("_session")
+
+
+def gap_sessions(df: DataFrame, keys: Sequence[str], time_s: str, gap_s: int = 1800) -> DataFrame:
+    """One row per session: keys, ``session_start_s``, ``session_end_s``, ``events``."""
+    return join_parts(session_parts(df, keys, time_s, gap_s), keys, gap_s)

@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from changelens.functions.predicates import is_human
 from changelens.operators.batches import inferred_batch_counts
 from changelens.sources.inference import infer_batch
-from changelens.functions.timecols import event_time
+from changelens.functions.timecols import event_time, representable
+from changelens.operators.sessions import join_parts, session_parts
 from changelens.operators.windows import sum_panes, tumbling_counts
 from changelens.plans.pages import existing_pages, latest_changes, page_changes
 from changelens.schemas import SSE_CHUNK_SCHEMA
@@ -212,16 +213,16 @@ class IngestProgress(StreamingQueryListener):
 
 
 def capture_ingest_job(spark: SparkSession, chunks: str, target: str, checkpoint: str, fmt: str = "parquet",
-                       topic: str = "changes", dedupe_delay: str = "1 hour", trigger: dict | None = None,
+                       topic: str = "changes", trigger: dict | None = None,
                        progress: IngestProgress | None = None, **kafka: str) -> StreamingQuery:
     """Publish each payload of captured SSE chunks to the topic with no key.
 
-    Copies of a chunk (equal chunk_id) within ``dedupe_delay`` of each other
-    are published once. The stream is observed as ``ingest`` so a listener
+    Copies of a chunk (equal chunk_id) are published once, and no chunk is ever
+    too late. The job's state therefore keeps every chunk_id. The stream is observed as ``ingest`` so a listener
     (``IngestProgress``) can report the running total every 100 messages.
     """
     stream = spark.readStream.schema(SSE_CHUNK_SCHEMA).parquet(stream_path(chunks))
-    unique = stream.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["chunk_id"])
+    unique = stream.dropDuplicates(["chunk_id"])
     records = extract_sse_payloads(unique, topic).observe("ingest", F.count(F.lit(1)).alias("messages"))
     if progress is not None:
         spark.streams.addListener(progress)
@@ -251,19 +252,24 @@ def read_page_table(spark: SparkSession, output: str) -> DataFrame:
 
 
 def user_sessions_job(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",
-                      gap: str = "30 minutes", delay: str = "6 hours", trigger: dict | None = None,
-                      **kafka: str) -> StreamingQuery:
-    """Editing sessions per wiki and human user on event time, written as they close."""
+                      gap_s: int = 1800, trigger: dict | None = None, **kafka: str) -> StreamingQuery:
+    """Parts of editing sessions per wiki and human user on event time, written for each micro-batch.
+
+    ``read_user_sessions`` joins them into sessions. No record is ever too late:
+    it extends its session or joins two of them.
+    """
     stream = read_earliest(spark, stream_path(source) if fmt != "kafka" else source, fmt=fmt, **kafka)
     parsed = parse_records(stream, fields=["bot", "type", "wiki", "user", "timestamp"], keep=())
-    human = parsed.where(is_human() & F.col("wiki").isNotNull() & F.col("user").isNotNull()
-                         & F.col("timestamp").isNotNull())
-    timed = human.withColumn("event_time", event_time("timestamp")).withWatermark("event_time", delay)
-    sessions = timed.groupBy("wiki", "user", F.session_window("event_time", gap).alias("s")).agg(
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-    ).drop("s")
-    return for_each_batch(sessions, ParquetBatchWriter(output), checkpoint, "append", trigger)
+    human = parsed.where(is_human()).withColumn("timestamp", representable("timestamp")).dropna(subset=["wiki", "user", "timestamp"])
+    writer = ParquetBatchWriter(output, lambda batch: session_parts(batch, ["wiki", "user"], "timestamp", gap_s))
+    return for_each_batch(human, writer, checkpoint, "append", trigger)
+
+
+def read_user_sessions(spark: SparkSession, output: str, gap_s: int = 1800) -> DataFrame:
+    """Editing sessions from the parts of ``user_sessions_job``, which must have run with the same ``gap_s``."""
+    sessions = join_parts(spark.read.parquet(output), ["wiki", "user"], gap_s)
+    return sessions.select("wiki", "user", F.timestamp_seconds("session_start_s").alias("session_start"),
+                           F.timestamp_seconds("session_end_s").alias("session_end"), "events")
 
 
 def inferred_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",

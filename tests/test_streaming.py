@@ -3,12 +3,14 @@ close as the watermark moves, and SSE capture is published with progress."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from changelens.schemas import SSE_CHUNK_SCHEMA
 from changelens.sources.tables import read_records
 from changelens.streaming import jobs
 from tests.conftest import scale_dir
@@ -147,8 +149,7 @@ def test_capture_ingest_publishes_payloads_with_progress(spark, tmp_dir):
     chunks.write.parquet(os.path.join(src, "p0"))
     progress = jobs.IngestProgress()
     try:
-        _run(jobs.capture_ingest_job(spark, src + "/*", out, ck, trigger=AVAILABLE_NOW, progress=progress,
-                                     dedupe_delay="1000 days"))
+        _run(jobs.capture_ingest_job(spark, src + "/*", out, ck, trigger=AVAILABLE_NOW, progress=progress))
     finally:
         spark.streams.removeListener(progress)
     published = spark.read.parquet(out)
@@ -158,3 +159,12 @@ def test_capture_ingest_publishes_payloads_with_progress(spark, tmp_dir):
     total = expected.count()
     assert progress.total == total
     assert progress.reports == list(range(100, total + 1, 100))
+
+
+def test_capture_ingest_publishes_late_chunks_once(spark, tmp_dir):
+    src, out, ck = (os.path.join(tmp_dir, n) for n in ("chunks", "topic", "ck"))
+    for i, chunks in enumerate(([(1, 9)], [(2, 1), (1, 9)])):
+        rows = [(c, "a", EPOCH + dt.timedelta(days=day), f'data: {{"id":{c}}}\n\n') for c, day in chunks]
+        spark.createDataFrame(rows, SSE_CHUNK_SCHEMA).write.parquet(os.path.join(src, f"b{i}"))
+        _run(jobs.capture_ingest_job(spark, src + "/*", out, ck, trigger=AVAILABLE_NOW))
+    assert sorted(r["value"] for r in spark.read.parquet(out).collect()) == ['{"id":1}', '{"id":2}']

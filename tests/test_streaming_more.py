@@ -1,6 +1,5 @@
 """More streaming jobs: event-time, per-wiki and session streams equal their
-batch reports once a far-future record closes every window; a latest-only
-read sees only records after the saved positions; a consumer commits its
+batch reports in any order of arrival; a latest-only read sees only records after the saved positions; a consumer commits its
 new position after processing."""
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from tests.conftest import scale_dir
 from tests.streams import EPOCH, envelope, write_batch
 
 NOW = {"availableNow": True}
-FAR = 10**9  # seconds after 2024-01-01: a record that closes every window
 
 
 def _run_in_parts(job, spark, tmp_dir, **kw):
@@ -31,18 +29,6 @@ def _run_in_parts(job, spark, tmp_dir, **kw):
     return out
 
 
-def _run_two_batches(job, spark, tmp_dir, **kw):
-    """Run the job on the sample, stop, add a far-future record and resume on
-    the same checkpoint, which closes every window."""
-    out, ck, src = (os.path.join(tmp_dir, n) for n in ("out", "ck", "src"))
-    read_records(spark, scale_dir("odd")).write.parquet(os.path.join(src, "b0"))
-    job(spark, src + "/*", out, ck, trigger=NOW, **kw).awaitTermination()
-    closing = [envelope(FAR, "edit", 10**7, user="zz-closing-user", wiki="zz-closing-wiki")]
-    spark.createDataFrame(closing, ENVELOPE_SCHEMA).write.parquet(os.path.join(src, "b1"))
-    job(spark, src + "/*", out, ck, trigger=NOW, **kw).awaitTermination()
-    return spark.read.parquet(out).drop("batch_id")
-
-
 def _bag(df, cols):
     return Counter(tuple(r) for r in df.select(*cols).collect())
 
@@ -62,10 +48,18 @@ def test_wiki_stream_equals_batch(spark, tmp_dir):
 
 
 def test_session_stream_equals_batch(spark, tmp_dir):
-    got = _run_two_batches(jobs.user_sessions_job, spark, tmp_dir, delay="1 second")
+    got = jobs.read_user_sessions(spark, _run_in_parts(jobs.user_sessions_job, spark, tmp_dir))
     cols = ["wiki", "user", "session_start", "session_end", "events"]
     want = activity.user_edit_sessions(spark, scale_dir("odd"))
-    assert _bag(got.where("user <> 'zz-closing-user'"), cols) == _bag(want, cols)
+    assert _bag(got, cols) == _bag(want, cols)
+
+
+def test_late_record_joins_two_sessions(spark, tmp_dir):
+    out, ck, src = (os.path.join(tmp_dir, n) for n in ("out", "ck", "src"))
+    for i, seconds in enumerate(([0, 3000, 10**6], [1500])):
+        write_batch(spark, src, f"b{i}", [envelope(s, "edit", 10 * i + n) for n, s in enumerate(seconds)])
+        jobs.user_sessions_job(spark, src + "/*", out, ck, trigger=NOW).awaitTermination()
+    assert sorted(r["events"] for r in jobs.read_user_sessions(spark, out).collect()) == [1, 3]
 
 
 def test_read_latest_keeps_only_new_records(spark, tmp_dir):
