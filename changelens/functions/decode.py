@@ -1,6 +1,6 @@
 """Decoding of topic records and parsing of their JSON payloads.
 
-Two parse modes share one Spark ``from_json`` call:
+Two parse modes:
 
 * lenient: every field that fits its declared type keeps its value; a field
   whose JSON type does not fit is null; a value that is not one JSON object
@@ -14,6 +14,7 @@ String fields accept any JSON value and take its text. Booleans must be JSON
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,9 @@ PARSE_OPTIONS = {
 
 PARSE_OPTIONS_PLAIN = {k: v for k, v in PARSE_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
 
+# A field that no payload can contain by design: its name is drawn anew in every process.
+_END = f"end_{uuid.uuid4().hex}"
+
 _JSON_SPACE = " \t\n\r"
 
 
@@ -59,16 +63,20 @@ def drop_null_payloads(df: DataFrame, value: str = "value") -> DataFrame:
     return df.where(F.col(value).isNotNull())
 
 
-def object_shaped(text: Column) -> Column:
-    """True when the text is one complete JSON object, white space around it allowed.
+def _with_end(text: Column, fields: Iterable[T.StructField] = ()) -> Column:
+    """The text parsed as the first element of an array, with an object behind it that marks the end.
 
-    The parser stops after the first value of a text, so the text is read as the
-    first element of an array with a sentinel behind it: only a single valid value
-    gives exactly two elements.
+    The JSON parser stops after the first value of a text. In an array it has to
+    go on, so only a text that is one complete value gives two elements of which the
+    second carries the mark.
     """
-    trimmed = F.trim(text, F.lit(_JSON_SPACE))
-    elements = F.from_json(F.concat(F.lit("["), trimmed, F.lit(",0]")), "array<string>", PARSE_OPTIONS_PLAIN)
-    return trimmed.startswith("{") & trimmed.endswith("}") & F.coalesce(F.size(elements) == 2, F.lit(False))
+    element = T.StructType([*fields, T.StructField(_END, T.IntegerType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), T.ArrayType(element), PARSE_OPTIONS_PLAIN)
+
+
+def _is_single(starts: Column, elements: Column) -> Column:
+    """True when ``_with_end`` found one value and the mark; ``starts``: the text starts like an object."""
+    return F.coalesce(starts & (F.size(elements) == 2) & (F.get(elements, F.lit(1))[_END] == 1), F.lit(False))
 
 
 def sub_schema(fields: Iterable[str] | None) -> T.StructType:
@@ -102,7 +110,8 @@ def parse_payloads(
     Lenient mode keeps each well-typed field; strict mode nulls all fields of a
     damaged payload (strict needs the full schema, since damage in any field
     counts). With ``with_corrupt`` a boolean ``corrupt`` column tells whether
-    the value is not one JSON object or some present field does not fit.
+    the value is not one JSON object or some present field does not fit, and
+    ``is_object`` whether it is one JSON object.
     Every input row is kept, so the row count never changes. ``schema`` parses
     other top-level fields with the same rules.
 
@@ -113,34 +122,34 @@ def parse_payloads(
     if (strict or with_corrupt) and fields is not None:
         raise ValueError("strict parsing and the corrupt flag check every field; do not restrict the fields")
     schema = schema if schema is not None else sub_schema(fields)
-    tcol = F.col(text)
-    probe = F.struct(parse_struct(tcol, schema).alias("p"), object_shaped(tcol).alias("s"))
-    out = df.withColumn("_parse", F.explode(F.array(probe)))
-    parsed, shaped = F.col("_parse.p"), F.col("_parse.s")
-    damaged = (~shaped) | parsed[CORRUPT_FIELD].isNotNull()
-    keep = ~damaged if strict else shaped
     names = [f.name for f in schema.fields]
-    cols = [c for c in df.columns]
-    extra = [F.coalesce(damaged, F.lit(True)).alias("corrupt")] if with_corrupt else []
+    trimmed = F.trim(F.col(text), F.lit(_JSON_SPACE))
+    if strict or with_corrupt:
+        # Only Spark's corrupt-record column tells that some field doesn't fit, and only a plain parse fills it.
+        probe = F.struct(parse_struct(F.col(text), schema).alias("p"), is_json_object(F.col(text)).alias("s"))
+        out = df.withColumn("_parse", F.explode(F.array(probe)))
+        parsed, is_object = F.col("_parse.p"), F.col("_parse.s")
+        damaged = (~is_object) | parsed[CORRUPT_FIELD].isNotNull()
+        keep = ~damaged if strict else is_object
+    else:
+        out = df.withColumn("_parse", F.explode(F.array(F.struct(
+            trimmed.startswith("{").alias("s"), _with_end(trimmed, schema.fields).alias("e")))))
+        parsed = F.get(F.col("_parse.e"), F.lit(0))
+        keep = _is_single(F.col("_parse.s"), F.col("_parse.e"))
+    extra = []
+    if with_corrupt:
+        extra = [F.coalesce(damaged, F.lit(True)).alias("corrupt"), is_object.alias("is_object")]
     if flatten:
         fields_out = [F.when(keep, parsed[n]).alias(n) for n in names]
     else:
-        fields_out = [F.when(keep, parsed.dropFields(CORRUPT_FIELD)).alias("event")]
-    return out.select(*cols, *fields_out, *extra)
-
-
-_PROBE_SCHEMA = T.StructType([T.StructField("_probe", T.StringType())])
+        fields_out = [F.when(keep, F.struct(*[parsed[n].alias(n) for n in names])).alias("event")]
+    return out.select(*df.columns, *fields_out, *extra)
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (white space around it allowed).
-
-    The probe schema has a single string field, which fits any JSON value, so
-    the parser marks a record corrupt only when it is not valid JSON or not
-    an object.
-    """
-    probe = parse_struct(text, _PROBE_SCHEMA)
-    return F.coalesce(object_shaped(text) & probe[CORRUPT_FIELD].isNull(), F.lit(False))
+    """True when the text is one JSON object (white space around it allowed)."""
+    trimmed = F.trim(text, F.lit(_JSON_SPACE))
+    return _is_single(trimmed.startswith("{"), _with_end(trimmed))
 
 
 def top_level_keys(text: Column) -> Column:

@@ -34,7 +34,7 @@ def typed_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_events(records: DataFrame) -> DataFrame:
     """One row per record with the lenient fields and a ``corrupt`` flag."""
     recs = distinct_records(records, "value")
-    return parse_records(recs, keep=("partition", "offset"), with_corrupt=True)
+    return parse_records(recs, keep=("partition", "offset"), with_corrupt=True).drop("is_object")
 
 
 def lenient_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def quarantine_reasons(records: DataFrame, distinct: bool = True, keep: tuple[st
     parsed = parse_payloads(texts, "json", with_corrupt=True)
     reason = (
         F.when(F.col("json").isNull(), "null_value")
-        .when(~is_json_object(F.col("json")), "not_object")
+        .when(~F.col("is_object"), "not_object")
         .when(F.col("corrupt"), "bad_field")
         .when(F.col("bot").isNull() | F.col("type").isNull(), "missing_field")
     )

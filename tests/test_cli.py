@@ -6,6 +6,7 @@ import os
 import subprocess
 import sys
 
+from changelens.reports import REPORTS
 from tests.conftest import scale_dir
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -20,7 +21,7 @@ def _run(*args):
 def test_list():
     out = _run("list")
     assert out.returncode == 0
-    assert "count_by_type:" in out.stdout and len(out.stdout.splitlines()) == 65
+    assert "count_by_type:" in out.stdout and len(out.stdout.splitlines()) == len(REPORTS)
 
 
 def test_run_writes_the_report(spark, tmp_dir):

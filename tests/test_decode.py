@@ -18,6 +18,9 @@ ODD_PAYLOADS = [
     b'{"bot":false,"type":"edit"} {"a":1}',
     b'{"bot":false,"type":"edit"}],[{"a":1}',
     b'{"bot":false,"type":"edit"},{"a":1}',
+    b'{"bot":false,"type":"edit"},0] {}',
+    b'{"bot":false,"type":"edit"},{"end":1}] {}',
+    b'{"bot":false,"type":"edit"}]',
     b'{"bot":false,"type":NaN}',
     b'{"bot":false,"type":"edit","length":{"new":tru}}',
     b'{"bot":false,"type":"edit","id":1}',
@@ -58,6 +61,7 @@ def _check(spark, values):
     lenient = parse_payloads(texts, "json", with_corrupt=True).withColumn("is_obj", is_json_object(F.col("json")))
     strict = parse_payloads(texts, "json", strict=True)
     got_l = {r["i"]: r for r in lenient.collect()}
+    got_plain = {r["i"]: r for r in parse_payloads(texts, "json").collect()}
     got_s = {r["i"]: r for r in strict.collect()}
     checked = 0
     for i, v in enumerate(values):
@@ -73,6 +77,7 @@ def _check(spark, values):
         for name in EVENT_FIELDS:
             got = row[name].asDict() if hasattr(row[name], "asDict") else row[name]
             assert got == fields[name], (v, name, got, fields[name])
+            assert got_plain[i][name] == row[name], (v, name)
         want_strict = pyref.strict(text)
         for name in EVENT_FIELDS:
             got = got_s[i][name]

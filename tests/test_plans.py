@@ -55,3 +55,9 @@ def test_sliding_counts_combine_before_expanding(spark):
     # The pane aggregate (partial, shuffle, final) runs below the window expansion.
     generate = plan.index("Generate explode(sequence")
     assert "partial_count" in plan[generate:]
+
+
+@pytest.mark.parametrize("name", ["count_by_type", "top_editors_daily", "wiki_type_hourly_counts"])
+def test_each_payload_is_parsed_once(spark, name):
+    df = REPORTS[name](spark, scale_dir("sf0.001"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
