@@ -13,7 +13,7 @@ import logging
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -21,6 +21,7 @@ from changelens.functions.predicates import is_human
 from changelens.operators.batches import inferred_batch_counts
 from changelens.sources.inference import infer_batch
 from changelens.functions.timecols import event_time, representable
+from changelens.operators.scans import previous_value
 from changelens.operators.sessions import join_parts, session_parts
 from changelens.operators.windows import sum_panes, tumbling_counts
 from changelens.plans.pages import existing_pages, latest_changes, page_changes
@@ -29,20 +30,18 @@ from changelens.sources.events import parse_records
 from changelens.sources.sse import extract_sse_payloads
 from changelens.sources.topic import read_earliest, read_latest, start_positions
 from changelens.streaming.sinks import (
-    DeltaBatchWriter,
-    JdbcBatchWriter,
+    BATCH_COL,
+    JOB_COL,
     ParquetBatchWriter,
     for_each_batch,
     write_archive,
     write_console,
     write_topic,
 )
+from changelens.streaming.snapshots import DeltaTable, KeyedTable, SnapshotWriter, SqlTable, changed_windows, clock
 
 log = logging.getLogger(__name__)
 
-WINDOW = "300 seconds"
-SLIDE = "10 seconds"
-
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts: a single local file becomes a glob."""
@@ -62,17 +61,11 @@ def _topic_stream(spark: SparkSession, source: str, checkpoint: str, fmt: str, l
     return read_latest(spark, path, start_positions(spark, path, f"{checkpoint}/start-positions", fmt), fmt=fmt, **kafka)
 
 
-def sliding_counts_stream(stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Sliding 5-minute / 10-second human counts per type of a record stream, in append mode.
-
-    Every parsed row enters the aggregate and advances the watermark; the
-    human filter is applied inside the count (``count_if``) rather than as a
-    filter, which the optimizer would push below the watermark. Windows whose
-    count is zero are dropped by the writer.
-    """
-    parsed = parse_records(stream, fields=["bot", "type"], keep=("timestamp",)).withWatermark("record_time", delay)
-    agg = parsed.groupBy(F.window("record_time", WINDOW, SLIDE).alias("w"), "type").agg(F.count_if(is_human()).alias("count"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "type", "count")
+def _first_start(spark: SparkSession, checkpoint: str) -> int:
+    """When the job with this checkpoint first started, in microseconds."""
+    kept = f"{checkpoint}/first-start"
+    spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("started")).write.mode("ignore").parquet(kept)
+    return spark.read.parquet(kept).first()["started"]
 
 
 def pane_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, keys: tuple[str, ...] = ("type",),
@@ -81,7 +74,7 @@ def pane_counts_job(spark: SparkSession, source: str, output: str, checkpoint: s
     """Human events per key and short pane of time, written for each micro-batch.
 
     ``read_window_counts`` sums the panes into windows. No record is ever too
-    late: it corrects the windows it belongs to.
+    late: it corrects the windows it belongs to. Several jobs may write to one folder.
     """
     stream = _topic_stream(spark, source, checkpoint, fmt, latest, **kafka)
     own_time = time_col == "event_time"
@@ -90,15 +83,22 @@ def pane_counts_job(spark: SparkSession, source: str, output: str, checkpoint: s
     if own_time:
         parsed = parsed.withColumn("event_time", event_time("timestamp"))
     counted = parsed.dropna(subset=[time_col, *keys])
-    writer = ParquetBatchWriter(output, lambda batch: tumbling_counts(batch, time_col, keys, pane_s))
+    started = F.lit(_first_start(spark, checkpoint)).alias("started")
+    writer = ParquetBatchWriter(output, lambda batch: tumbling_counts(batch, time_col, keys, pane_s).select("*", started))
     return for_each_batch(counted, writer, checkpoint, "append", trigger)
 
 
 def read_window_counts(spark: SparkSession, output: str, keys: tuple[str, ...] = ("type",), length_s: int = 300,
                        slide_s: int = 10) -> DataFrame:
-    """Counts per window and key from the panes of ``pane_counts_job``; ``slide_s`` is the length of its panes."""
-    panes = spark.read.parquet(output).groupBy("window_start", *keys).agg(F.sum("count").alias("count"))
-    return sum_panes(panes, keys, length_s, slide_s)
+    """Counts per window and key from the panes of ``pane_counts_job``; ``slide_s`` is the length of its panes.
+
+    Jobs are not added up: a window counts what the job that started first of those with records in it has seen.
+    """
+    run = ["started", JOB_COL]
+    panes = spark.read.parquet(output).groupBy(*run, "window_start", *keys).agg(F.sum("count").alias("count"))
+    counts = sum_panes(panes, [*run, *keys], length_s, slide_s)
+    first = F.min(F.struct(*run)).over(Window.partitionBy("window_start"))
+    return counts.withColumn("_first", first).where(F.struct(*run) == F.col("_first")).drop("_first", *run)
 
 
 def tumbling_counts_job(spark: SparkSession, source: str, output: str, checkpoint: str, **options) -> StreamingQuery:
@@ -121,35 +121,40 @@ def human_activity_job(
     history: str,
     checkpoint: str,
     fmt: str = "parquet",
-    delay: str = "0 seconds",
     trigger: dict | None = None,
     jdbc: dict | None = None,
     latest: bool = False,
     history_fmt: str = "parquet",
     **kafka: str,
 ) -> StreamingQuery:
-    """Rolling non-bot counts per type, appended to the count history.
+    """Rolling non-bot counts per type, kept as a history of snapshots: type, count and load_dttm.
 
     ``history`` is a Parquet folder, a Delta table (``history_fmt='delta'``),
     or, with ``jdbc={'url':..., 'properties':...}``, the name of a SQL table.
     The Parquet history keeps each micro-batch's counts per 10-second pane, and
-    ``read_history`` sums them into windows, so a record that arrives late
-    corrects its windows and none is ever dropped. SQL and Delta tables get
-    finished windows: those are emitted once the watermark (``delay`` behind the
-    latest record time) passes their end, and later records no longer count.
-    Every window is a snapshot with its end as load time. A replayed batch adds
-    no rows, and a job with another checkpoint leaves earlier rows alone.
+    ``read_history`` sums them into snapshots. SQL and Delta tables get finished snapshots
+    (see ``snapshot_job``). In each form a late record corrects its snapshots, none is
+    dropped, a replayed batch changes nothing, and rows of earlier runs stay as they are.
     """
     if not jdbc and history_fmt == "parquet":
         return pane_counts_job(spark, source, history, checkpoint, fmt=fmt, trigger=trigger, latest=latest, **kafka)
+    table = SqlTable(jdbc["url"], history, jdbc.get("properties", {}), jdbc.get("column_types", "type VARCHAR(256)")) if jdbc \
+        else DeltaTable(history)
+    return snapshot_job(spark, source, table, checkpoint, fmt=fmt, trigger=trigger, latest=latest, **kafka)
+
+
+def snapshot_job(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str, fmt: str = "parquet",
+                 trigger: dict | None = None, latest: bool = False, ticks: DataFrame | None = None,
+                 **kafka: str) -> StreamingQuery:
+    """Write one snapshot of the last five minutes' counts per 10 seconds of the clock to a keyed table.
+
+    ``ticks`` is a stream of ``timestamp``; by default the clock of the machine that runs the job.
+    Snapshots go on through a pause of the records until their window is empty.
+    """
     stream = _topic_stream(spark, source, checkpoint, fmt, latest, **kafka)
-    counts = sliding_counts_stream(stream, delay=delay)
-    if jdbc:
-        writer = JdbcBatchWriter(jdbc["url"], history, jdbc.get("properties", {}), transform=history_rows,
-                                 column_types=jdbc.get("column_types", "type VARCHAR(256)"))
-    else:
-        writer = DeltaBatchWriter(history, app_id=f"human-activity:{checkpoint}", transform=history_rows)
-    return for_each_batch(counts, writer, checkpoint, "append", trigger)
+    changed = changed_windows(stream, clock(spark) if ticks is None else ticks)
+    writer = SnapshotWriter(table, f"{checkpoint}/snapshots")
+    return for_each_batch(changed, writer, checkpoint, "update", trigger or {"processingTime": "10 seconds"})
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
@@ -183,6 +188,26 @@ def raw_archive_job(spark: SparkSession, source: str, path: str, checkpoint: str
     return write_archive(transform_stream(stream, transform), path, checkpoint, archive_fmt, trigger)
 
 
+def ingest_totals_job(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",
+                      trigger: dict | None = None, **kafka: str) -> StreamingQuery:
+    """Keep the running number of records of a topic, one row per micro-batch; ``read_ingest_reports`` reads it.
+
+    The total lives in the checkpointed state, so it goes on after a stop, and a replayed batch replaces its row.
+    """
+    total = _topic_stream(spark, source, checkpoint, fmt, False, **kafka).groupBy().agg(F.count(F.lit(1)).alias("total"))
+    return for_each_batch(total, ParquetBatchWriter(output), checkpoint, "complete", trigger)
+
+
+def read_ingest_reports(spark: SparkSession, output: str, every: int = 100) -> DataFrame:
+    """Each multiple of ``every`` that a topic's total has reached, exactly once: job_id, batch_id and messages."""
+    totals = spark.read.parquet(output).withColumn("block", F.floor(F.col("total") / 10_000_000))
+    steps = previous_value(totals, [JOB_COL], "block", "total").withColumns(
+        {"first": F.floor(F.coalesce("previous", F.lit(0)) / every) + 1, "last": F.floor(F.col("total") / every)})
+    marks = F.explode(F.sequence(F.col("first"), F.col("last")))
+    return steps.where("first <= last").select(JOB_COL, BATCH_COL, marks.alias("mark")).select(
+        JOB_COL, BATCH_COL, (F.col("mark") * every).alias("messages"))
+
+
 class IngestProgress(StreamingQueryListener):
     """Keeps the running message total of an observed stream and logs every 100th."""
 

@@ -9,11 +9,11 @@ import sys
 import textwrap
 import uuid
 
+import duckdb
 from pyspark.sql import functions as F
 
-from changelens.streaming import jobs
 from changelens.streaming.sinks import JdbcBatchWriter
-from tests.streams import envelope, write_batch
+from changelens.streaming.snapshots import replace_statements
 
 
 def _derby_url():
@@ -34,18 +34,17 @@ def test_jdbc_writer_replaces_a_replayed_batch(spark):
     assert sorted(r[0] for r in table.groupBy("batch_id").count().select("count").collect()) == [2, 2]
 
 
-def test_human_activity_job_writes_history_over_jdbc(spark, tmp_dir):
-    url = _derby_url()
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    src, ck = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "ck")
-    rows = [envelope(s, t, i) for i, (s, t) in enumerate([(0, "edit"), (9, "edit"), (2000, "tick")])]
-    write_batch(spark, src, "b0", rows)
-    q = jobs.human_activity_job(spark, src + "/*", "types_count", ck, trigger={"availableNow": True},
-                                jdbc={"url": url, "properties": props})
-    q.awaitTermination()
-    table = spark.read.jdbc(url, "types_count", properties=props)
-    assert table.count() == 30
-    assert set(table.columns) >= {"type", "count", "load_dttm", "batch_id"}
+def test_sql_that_replaces_rows_by_key():
+    con = duckdb.connect()
+    for table in ("types_count", "types_count_arrivals"):
+        con.execute(f'CREATE TABLE {table} ("type" VARCHAR, "count" BIGINT, "load_dttm" TIMESTAMP)')
+    con.execute("INSERT INTO types_count VALUES ('edit', 1, '2024-01-01'), ('new', 2, '2024-01-01'), ('edit', 3, '2024-01-02')")
+    con.execute("INSERT INTO types_count_arrivals VALUES ('edit', 5, '2024-01-01'), ('log', 6, '2024-01-01')")
+    for _ in range(2):
+        for sql in replace_statements("types_count", "types_count_arrivals"):
+            con.execute(sql)
+        rows = con.execute('SELECT "type", "count", day("load_dttm") FROM types_count').fetchall()
+        assert sorted(rows) == [("edit", 3, 2), ("edit", 5, 1), ("log", 6, 1), ("new", 2, 1)]
 
 
 def test_typed_decode_job_prints_batches(tmp_dir):

@@ -119,6 +119,68 @@ def test_second_job_leaves_earlier_history_alone(spark, tmp_dir):
     assert _history_counts(spark, hist) == _window_counts([(0, "edit"), (700, "new")])
 
 
+def test_windows_of_two_jobs_are_not_added_up(spark, tmp_dir):
+    src, hist = (os.path.join(tmp_dir, n) for n in ("src", "hist"))
+    write_batch(spark, src, "b0", _edge_rows([(0, "edit"), (3, "new")]))
+    _run(jobs.human_activity_job(spark, src + "/*", hist, os.path.join(tmp_dir, "ck1"), trigger=AVAILABLE_NOW))
+    write_batch(spark, src, "b1", _edge_rows([(4, "log"), (700, "edit")], 5))
+    _run(jobs.human_activity_job(spark, src + "/*", hist, os.path.join(tmp_dir, "ck2"), trigger=AVAILABLE_NOW))
+    assert _history_counts(spark, hist) == _window_counts([(0, "edit"), (3, "new"), (700, "edit")])
+
+
+class _Snapshots:
+    """A keyed table in memory."""
+
+    def __init__(self, rows=()):
+        self.rows, self.calls = dict(rows), []
+
+    def latest(self, spark):
+        return max((EPOCH + dt.timedelta(seconds=end) for _, end in self.rows), default=None)
+
+    def replace(self, rows):
+        got = rows.select("type", "count", (F.unix_seconds("load_dttm") - int(EPOCH.timestamp())).alias("end")).collect()
+        self.calls.append({(r["type"], r["end"]): r["count"] for r in got})
+        self.rows.update(self.calls[-1])
+
+
+def test_snapshots_follow_the_clock_and_late_records(spark, tmp_dir):
+    src, clock, ck = (os.path.join(tmp_dir, n) for n in ("src", "clock", "ck"))
+    table = _Snapshots({("edit", 20): 99})  # a row of an earlier run
+    seen = []
+
+    def step(name, events, now):
+        write_batch(spark, src, name, _edge_rows(events, 10 * len(seen)))
+        spark.createDataFrame([(EPOCH + dt.timedelta(seconds=now),)], "timestamp timestamp").write.parquet(f"{clock}/{name}")
+        seen.extend(events)
+        ticks = spark.readStream.schema("timestamp timestamp").parquet(clock + "/*")
+        _run(jobs.snapshot_job(spark, src + "/*", table, ck, trigger=AVAILABLE_NOW, ticks=ticks))
+        expected = {key: n for key, n in _window_counts(seen).items() if 20 < key[1] <= now}
+        assert table.rows == {("edit", 20): 99, **expected}
+        return table.calls[-1]
+
+    step("a", [(1, "edit"), (12, "new"), (12, "edit")], 65)
+    assert set(step("b", [], 130)) == {(t, end) for t in ("edit", "new") for end in range(70, 131, 10)}  # no record arrives
+    # A late record changes its own windows only.
+    assert {end for _, end in step("c", [(45, "edit")], 131)} == set(range(50, 131, 10))
+    last = step("d", [], 2000)
+    assert max(end for _, end in last) == 340  # the window of the last record is empty from then on
+    _drop_last_commit(ck)
+    before = dict(table.rows)
+    step("e", [], 2010)
+    assert table.calls[-2] == last and table.rows == before
+
+
+def test_ingest_reports_survive_stops_and_replays(spark, tmp_dir):
+    src, out, ck = (os.path.join(tmp_dir, n) for n in ("src", "out", "ck"))
+    for i, n in enumerate((150, 20, 250)):
+        write_batch(spark, src, f"b{i}", [envelope(j, "edit", 1000 * i + j) for j in range(n)])
+        _run(jobs.ingest_totals_job(spark, src + "/*", out, ck, trigger=AVAILABLE_NOW))
+        if i == 1:
+            _drop_last_commit(ck)
+    reports = jobs.read_ingest_reports(spark, out).collect()
+    assert sorted((r["messages"], r["batch_id"]) for r in reports) == [(100, 0), (200, 2), (300, 2), (400, 2)]
+
+
 def test_human_activity_replayed_batch_adds_no_history(spark, tmp_dir):
     src, hist, ck = (os.path.join(tmp_dir, n) for n in ("src", "hist", "ck"))
     write_batch(spark, src, "b0", _edge_rows([(0, "edit"), (9, "edit"), (10, "edit"), (12, "new"), (2000, "tick")]))
