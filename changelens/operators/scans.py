@@ -35,6 +35,40 @@ def previous_value(df: DataFrame, keys: Sequence[str], block: str, order: str, o
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry")
 
 
+def next_value(df: DataFrame, keys: Sequence[str], block: str, order: str, out: str = "next") -> DataFrame:
+    """Add the ``order`` value of the following row (per keys) in ``order``; null for the last.
+
+    Rows are assumed distinct in ``order`` within a key; ``block`` must be
+    non-decreasing in ``order``.
+    """
+    ks = list(keys)
+    local = df.withColumn(out, F.lead(order).over(Window.partitionBy(*ks, block).orderBy(order)))
+    edges = df.groupBy(*ks, block).agg(F.min(order).alias("_block_first"))
+    edges = edges.withColumn("_carry", F.lead("_block_first").over(_w(ks, block))).drop("_block_first")
+    joined = local.join(edges, [*ks, block], "left")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry")
+
+
+def last_before(points: DataFrame, states: DataFrame, keys: Sequence[str], at: str, block_s: int, out: str = "state") -> DataFrame:
+    """As-of join: add to each point the latest state of its key from before the point's time, as a struct; null if none.
+
+    ``at`` is a time in whole seconds in both frames. Keys are searched per block of ``block_s``
+    seconds; a block without an earlier state takes the last one of the blocks before it.
+    """
+    ks = list(keys)
+    state = F.struct(*[c for c in states.columns if c not in ks])
+    block = F.floor(F.col(at) / block_s).alias("_block")
+    both = states.select(*ks, at, block, state.alias(out), F.lit(None).alias("_point")).unionByName(
+        points.select(*ks, at, block, F.lit(None).alias(out), F.struct(*points.columns).alias("_point")), allowMissingColumns=True)
+    earlier = Window.partitionBy(*ks, "_block").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    local = both.withColumn(out, F.last(out, ignorenulls=True).over(earlier)).where("_point is not null")
+    ends = both.groupBy(*ks, "_block").agg(F.max_by(out, F.when(F.col(out).isNotNull(), F.col(at))).alias("_end"))
+    before = _w(ks, "_block").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(*ks, "_block", F.last("_end", ignorenulls=True).over(before).alias("_carry"))
+    joined = local.join(ends, [*ks, "_block"], "left")
+    return joined.select("_point.*", F.coalesce(out, "_carry").alias(out))
+
+
 def running_sum(df: DataFrame, keys: Sequence[str], block: str, order: Sequence[str], value: str,
                 out: str = "running_total") -> DataFrame:
     """Add the sum of ``value`` over all rows up to and including this one (per keys)."""

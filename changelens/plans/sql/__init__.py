@@ -3,7 +3,8 @@
 Each ``<report>.sql`` file is a complete query over tables registered under
 their own names. ``{parsed_events}`` in a file stands for the common table
 expressions of ``parsed_events.sql`` (texts, objs, events), which read the
-topic's payloads with the same rules as the library. The SQL is kept apart
+topic's payloads with the same rules as the library; ``{captured_payloads}``, which
+has to follow it, stands for those of ``captured_payloads.sql`` (captured). The SQL is kept apart
 from the Spark code so that a test can compare the two.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 from functools import cache
 from importlib import resources
 
-_PLACEHOLDER = "{parsed_events}"
+_SHARED = ("parsed_events", "captured_payloads")
 
 
 @cache
@@ -24,7 +25,7 @@ def names() -> list[str]:
     """Reports that have an SQL statement of their result."""
     out = []
     for entry in resources.files(__package__).iterdir():
-        if entry.name.endswith(".sql") and entry.name != "parsed_events.sql":
+        if entry.name.endswith(".sql") and entry.name[: -len(".sql")] not in _SHARED:
             out.append(entry.name[: -len(".sql")])
     return sorted(out)
 
@@ -32,6 +33,6 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """The complete DuckDB query for a report."""
     body = _text(name)
-    if _PLACEHOLDER in body:
-        body = body.replace(_PLACEHOLDER, _text("parsed_events").strip())
+    for shared in _SHARED:
+        body = body.replace(f"{{{shared}}}", _text(shared).strip())
     return body

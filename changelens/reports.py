@@ -6,9 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changelens.plans import activity, capture, history, maintenance, models, offsets, pages, quality, type_counts
+from changelens.plans import (
+    activity, capture, history, influence, levels, maintenance, models, offsets, pages, quality, revisions, type_counts,
+)
 
-_MODULES = (type_counts, activity, history, offsets, capture, quality, maintenance, models, pages)
+_MODULES = (type_counts, activity, history, offsets, capture, quality, maintenance, models, pages, revisions, influence,
+            levels)
 
 _NAMES = {
     type_counts: ["count_by_type", "human_type_counts_sliding", "tumbling_type_counts", "wiki_type_counts_sliding",
@@ -26,13 +29,17 @@ _NAMES = {
     offsets: ["partition_offset_audit", "out_of_order_records", "ingest_progress_minutes", "burst_minutes",
               "offset_rewinds", "commit_cadence", "consumer_group_lag", "unconsumed_records",
               "processing_delay_hourly"],
-    capture: ["sse_capture_ingest", "capture_frame_stats", "capture_topic_reconciliation", "capture_backfill_missing"],
+    capture: ["sse_capture_ingest", "capture_frame_stats", "capture_topic_reconciliation", "capture_backfill_missing",
+              "capture_delivery_check", "complete_activity_daily"],
     quality: ["typed_event_decode", "lenient_event_decode", "parse_quarantine", "unknown_field_report",
               "field_type_mismatch_report", "type_spelling_variants", "log_action_counts", "batch_field_presence",
               "infer_json", "inferred_schema_report", "batch_inferred_type_counts", "decode_health_hourly"],
     maintenance: ["raw_record_archive", "event_table_upsert", "history_upsert_merge", "archive_compaction"],
     models: ["user_coedit_components", "bot_flag_classifier"],
-    pages: ["current_page_table", "edit_war_pages"],
+    pages: ["current_page_table", "edit_war_pages", "page_state_history", "log_action_page_state"],
+    revisions: ["revision_chains"],
+    influence: ["editor_page_influence"],
+    levels: ["wiki_activity_levels", "wiki_editor_overlap"],
 }
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {

@@ -17,17 +17,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from changelens.functions.decode import parse_payloads
 from changelens.functions.predicates import is_human
 from changelens.operators.batches import inferred_batch_counts
 from changelens.sources.inference import infer_batch
-from changelens.functions.timecols import event_time, representable
+from changelens.functions.timecols import MICROS, event_time, representable
 from changelens.operators.scans import previous_value
 from changelens.operators.sessions import join_parts, session_parts
 from changelens.operators.windows import sum_panes, tumbling_counts
-from changelens.plans.pages import existing_pages, latest_changes, page_changes
+from changelens.plans.capture import DELIVERY_S, first_captures, undelivered
+from changelens.plans.pages import existing_pages, latest_changes, page_changes, page_spans, used_changes
 from changelens.schemas import SSE_CHUNK_SCHEMA
 from changelens.sources.events import parse_records
-from changelens.sources.sse import extract_sse_payloads
+from changelens.sources.sse import chunk_payloads, extract_sse_payloads
 from changelens.sources.topic import read_earliest, read_latest, start_positions
 from changelens.streaming.sinks import (
     BATCH_COL,
@@ -276,6 +278,44 @@ def read_page_table(spark: SparkSession, output: str) -> DataFrame:
     return existing_pages(latest_changes(spark.read.parquet(output)))
 
 
+def page_history_job(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",
+                     trigger: dict | None = None, **kafka: str) -> StreamingQuery:
+    """Keep every change of each page; ``read_page_history`` gives the states and the time spans in which they held."""
+    stream = _topic_stream(spark, source, checkpoint, fmt, False, **kafka)
+    return for_each_batch(page_changes(stream), ParquetBatchWriter(output, used_changes), checkpoint, "append", trigger)
+
+
+def read_page_history(spark: SparkSession, output: str) -> DataFrame:
+    """All states of all pages; a late change splits the span it falls into, and a repeated one changes nothing."""
+    return page_spans(used_changes(spark.read.parquet(output)))
+
+
+def delivery_check_job(spark: SparkSession, source: str, chunks: str, output: str, checkpoint: str, fmt: str = "parquet",
+                       trigger: dict | None = None, **kafka: str) -> StreamingQuery:
+    """Note which events were captured and which reached the topic, and when; ``read_undelivered`` compares them.
+
+    Topic and captured chunks run through one stream, so they resume together.
+    """
+    topic = parse_records(_topic_stream(spark, source, checkpoint, fmt, False, **kafka), fields=["meta"], keep=("timestamp",))
+    payloads = chunk_payloads(spark.readStream.schema(SSE_CHUNK_SCHEMA).parquet(stream_path(chunks)))
+    captured = parse_payloads(payloads, "value", fields=["meta"])
+    seen = captured.select("meta", "received_at", "chunk_id", "frame_no", "capture").unionByName(
+        topic.select("meta", "record_time"), allowMissingColumns=True)
+    rows = seen.select(F.col("meta.id").alias("meta_id"), *[c for c in seen.columns if c != "meta"]).where("meta_id is not null")
+    return for_each_batch(rows, ParquetBatchWriter(output, lambda batch: batch.distinct()), checkpoint, "append", trigger)
+
+
+def read_undelivered(spark: SparkSession, output: str, within_s: int = DELIVERY_S) -> DataFrame:
+    """Captured events without a topic record within ``within_s`` seconds, once that time has passed in both feeds."""
+    seen = spark.read.parquet(output)
+    ends = seen.agg(F.max("received_at").alias("a"), F.max("record_time").alias("b")).select(F.greatest("a", "b").alias("now"))
+    first = first_captures(seen.where("received_at is not null"))
+    lost = undelivered(first, seen.where("record_time is not null").select("meta_id", "record_time").distinct(), within_s)
+    # One row, so the broadcast doesn't grow.
+    passed = F.unix_micros("captured_at") + within_s * MICROS < F.unix_micros("now")
+    return lost.join(F.broadcast(ends), passed).drop("now")
+
+
 def user_sessions_job(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",
                       gap_s: int = 1800, trigger: dict | None = None, **kafka: str) -> StreamingQuery:
     """Parts of editing sessions per wiki and human user on event time, written for each micro-batch.

@@ -10,7 +10,7 @@ from changelens.reports import REPORTS
 from tests.conftest import scale_dir
 
 # Reports that write tables or train models while being planned.
-SIDE_EFFECTS = {"raw_record_archive", "user_coedit_components", "bot_flag_classifier"}
+SIDE_EFFECTS = {"raw_record_archive", "user_coedit_components", "bot_flag_classifier", "revision_chains", "editor_page_influence"}
 
 
 def _plan(spark, name):
