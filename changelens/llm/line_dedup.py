@@ -16,10 +16,14 @@ Every pair is verified by a banded edit distance. Everything runs as SQL express
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.operators.components import materialize
+from changelens.operators.scratch import temporary_tables
 
 #: Shorter lines are removed only as exact copies: a few edits make another heading or closing word of them.
 MIN_CHARS = 32
@@ -36,20 +40,28 @@ def _edits(size: Column, spread: int) -> Column:
     return F.floor(F.sqrt(size / spread)).cast("int")
 
 
-def _segments(moved: bool) -> Column:
-    """Keys of a line's segments in its length class; with ``moved``, at all places they can have moved to."""
-    def places(k: Column) -> Column:
-        left = k * 2 <= F.col("edits")
-        reach = F.when(left, k).otherwise(F.col("edits") - k)
-        start = F.when(left, k * F.col("width")).otherwise(F.col("size") - (F.col("edits") - k + 1) * F.col("width"))
-        if not moved:
-            return F.array(F.xxhash64("edits", k, F.substring("line", start + 1, F.col("width"))))
-        # Cut from the segment's surroundings: finding a place in a long line takes longer.
-        around = F.array(F.substring("line", start - reach + 1, F.col("width") + reach * 2))
-        return F.flatten(F.transform(around, lambda part: F.transform(
-            F.sequence(F.lit(1), reach * 2 + 1), lambda i: F.xxhash64("edits", k, F.substring(part, i, F.col("width"))))))
+#: Segments are looked up in rounds by how far they can have moved, so that only one round's keys are on disk.
+ROUNDS = ((0, 2), (3, 5), (6, None))
+
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), "edits"), places)))
+def _segments(cut: DataFrame, moves: tuple[int, int | None], moved: bool) -> DataFrame:
+    """``id, key`` of the lines' segments in their length class; with ``moved``, at all places they can have moved to.
+
+    Only segments that can have moved by as many places as ``moves`` says (from, to).
+    """
+    k, width = F.col("k"), F.col("width")
+    left = k * 2 <= F.col("edits")
+    reach = F.when(left, k).otherwise(F.col("edits") - k)
+    start = F.when(left, k * width).otherwise(F.col("size") - (F.col("edits") - k + 1) * width)
+    wanted = reach >= moves[0] if moves[1] is None else reach.between(*moves)
+    each = cut.select("*", F.explode(F.sequence(F.lit(0), "edits")).alias("k")).where(wanted)
+    if not moved:
+        return each.select("id", F.xxhash64("edits", "k", F.substring("line", start + 1, width)).alias("key"))
+    # Cut from the segment's surroundings: finding a place in a long line takes longer.
+    around = each.select("id", "edits", "k", "width", reach.alias("reach"),
+                         F.substring("line", start - reach + 1, width + reach * 2).alias("around"))
+    places = around.select("*", F.explode(F.sequence(F.lit(1), F.col("reach") * 2 + 1)).alias("place"))
+    return places.select("id", F.xxhash64("edits", "k", F.substring("around", F.col("place"), width)).alias("key"))
 
 
 def _near(pairs: DataFrame, texts: DataFrame, spread: int) -> DataFrame:
@@ -60,30 +72,35 @@ def _near(pairs: DataFrame, texts: DataFrame, spread: int) -> DataFrame:
     return both.where(F.call_function("levenshtein", "line", "other_line", edits) >= 0).select("id").distinct()
 
 
-def late_lines(texts: DataFrame, spread: int = SPREAD) -> DataFrame:
+def late_lines(texts: DataFrame, save: Callable[[DataFrame], DataFrame], spread: int = SPREAD) -> DataFrame:
     """Ids of the lines that are a few edits away from a line that occurs earlier.
 
     ``texts`` has each different line once: id, line and first, its earliest place.
+    ``save`` writes intermediate tables, which the result still reads.
     """
     places = texts.select("id", "first", F.length("line").alias("size"))
     # A length class holds the lines with equally many edits; the shorter line may be in the class below.
     most = _edits(F.col("size"), spread)
     classes = F.when(F.col("size") - most + 1 < most * most * spread, F.array(most, most - 1)).otherwise(F.array(most))
     shortest = F.greatest(F.col("edits") * F.col("edits") * spread, F.lit(MIN_CHARS))
-    cut = texts.withColumn("size", F.length("line")).select("*", F.explode(classes).alias("edits")).withColumn(
+    cut = texts.withColumn("size", F.length("line")).select("id", "line", "size", F.explode(classes).alias("edits")).withColumn(
         "width", F.floor(shortest / (F.col("edits") + 1)).cast("int"))
-    owned = cut.where(F.col("edits") == most).select("id", "first", "size", F.explode(_segments(False)).alias("key"))
-    owners = owned.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"))
-    found = materialize(cut.select("id", F.explode(_segments(True)).alias("key")).join(owners.hint("shuffle_hash"), "key").where(
-        "id != a or id != b").select("key", "id"))
-    longer = materialize(found.join(places, "id"))
-    shorter = materialize(owned.join(found.select("key").distinct(), "key", "left_semi"))
+    long_found, short_found = [], []
+    for moves in ROUNDS:
+        owned = _segments(cut.where(F.col("edits") == most), moves, False)
+        owners = owned.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+        found = save(_segments(cut, moves, True).join(owners.hint("shuffle_hash"), "key").where("id != a or id != b").select(
+            "key", "id").distinct())
+        long_found.append(found)
+        short_found.append(save(owned.join(found.select("key").distinct(), "key", "left_semi")))
+    longer = save(reduce(DataFrame.unionByName, long_found).join(places, "id"))
+    shorter = save(reduce(DataFrame.unionByName, short_found).join(places, "id"))
 
     members = longer.unionByName(shorter)
     earliest = members.groupBy("key").agg(F.min(F.struct("first", "id", "size")).alias("e"))
     close = F.abs(F.col("size") - F.col("other_size")) <= _edits(F.least("size", "other_size"), spread)
     heads = earliest.select("key", F.col("e.id").alias("other"), F.col("e.size").alias("other_size"))
-    settled = materialize(_near(members.join(heads, "key").where("id != other").where(close).select("id", "other"), texts, spread))
+    settled = save(_near(members.join(heads, "key").where("id != other").where(close).select("id", "other"), texts, spread))
 
     def against(later: DataFrame, others: DataFrame) -> DataFrame:
         others = others.select("key", F.col("id").alias("other"), F.col("first").alias("earlier"), F.col("size").alias("other_size"))
@@ -103,14 +120,15 @@ def repeated_lines(documents: DataFrame, spread: int = SPREAD) -> DataFrame:
     """
     lines = _lines(documents)
     place = F.struct("doc_id", "n")
-    firsts = materialize(lines.groupBy("h").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"),
-        F.first(F.when(F.length("line") >= MIN_CHARS, F.col("line"))).alias("line"))
-        .withColumn("id", F.monotonically_increasing_id()))
-    late = late_lines(firsts.where(F.col("line").isNotNull()).select("id", "first", "line"), spread).withColumn("late", F.lit(True))
-    marked = firsts.select("id", "h", "first", "copies").join(late, "id", "left").where("copies > 1 or late")
-    gone = lines.select("doc_id", "n", "h").join(marked, "h").where(F.col("late").isNotNull() | (place != F.col("first")))
-    return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("n")).alias("removed"))
+    with temporary_tables(documents.sparkSession) as save:
+        firsts = save(lines.groupBy("h").agg(
+            F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"),
+            F.first(F.when(F.length("line") >= MIN_CHARS, F.col("line"))).alias("line"))
+            .withColumn("id", F.monotonically_increasing_id()))
+        late = late_lines(firsts.where(F.col("line").isNotNull()).select("id", "first", "line"), save, spread).withColumn("late", F.lit(True))
+        marked = firsts.select("id", "h", "first", "copies").join(late, "id", "left").where("copies > 1 or late")
+        gone = lines.select("doc_id", "n", "h").join(marked, "h").where(F.col("late").isNotNull() | (place != F.col("first")))
+        return materialize(gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("n")).alias("removed")))
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -118,7 +136,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     A document left with nothing but white space is dropped; one that had no text before stays.
     """
-    marks = materialize(repeated_lines(documents)).select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
+    marks = repeated_lines(documents).select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
     kept = F.filter(F.split("text", "\n"), lambda _, n: ~F.array_contains("_removed", n))
     joined = documents.join(marks, documents["doc_id"].eqNullSafe(marks["_id"]), "left")
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
