@@ -194,6 +194,23 @@ def test_personal_data_adds_forms_that_no_pattern_covers(spark):
     assert got == {0: "phone:12:26", 1: "", 2: "", 3: "", 4: "", 5: "email:5:28,phone:32:49"}
 
 
+def test_spans_added_to_personal_data_pass_the_checks_of_their_kind(spark):
+    rng = random.Random(11)
+    # Made-up numbers and digests for the test.
+    words = ["".join(rng.choices("0123456789abcdef", k=rng.choice((8, 12, 16, 32)))) for _ in range(300)]
+    words += ["-".join("".join(rng.choices("0123456789", k=4)) for _ in range(4)) for _ in range(300)]
+    texts = [f"{rng.choice(('call', 'card', 'paid with', 'phone:', 'key'))} {w}, please" for w in words]
+    for r in personal_data.find_personal_data(_documents(spark, texts)).collect():
+        for span in filter(None, r["spans"].split(",")):
+            kind, start, end = span.split(":")
+            text = texts[r["doc_id"]][int(start):int(end)]
+            digits = [int(c) for c in text if c.isdigit()][::-1]
+            if kind == "card":
+                assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0, text
+            if kind == "phone":
+                assert 7 <= len(digits) <= 15 and not any(c.isalpha() for c in text), text
+
+
 def test_toxicity_on_unseen_documents(spark):
     rng = random.Random(6)
     texts = [_text(i, 60) + (" vilest" + rng.choice("abc") + " " + _text(i + 999, 20) if i % 4 == 0 else "") for i in range(400)]
