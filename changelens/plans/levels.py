@@ -1,4 +1,4 @@
-"""Wiki-level reports over time: lasting changes of activity, and shared editors from stored sketches."""
+"""Wiki-level reports over time: lasting changes and a forecast of activity, and shared editors from stored sketches."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changelens.functions.predicates import is_human
 from changelens.functions.timecols import event_time, truncate, utc_day
 from changelens.operators.components import materialize
-from changelens.sources.events import parsed_events
+from changelens.sources.events import parse_records, parsed_events
 from changelens.sources.tables import read_records
 
 HOUR_S = 3600
@@ -79,6 +79,48 @@ def wiki_activity_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_levels(pages.groupBy("wiki", "hour").agg(F.count(F.lit(1)).alias("pages")), first or 0, last or 0)
 
 
+#: A day counts this much of the day after it.
+FADE = 0.8
+
+
+def hourly_forecast(hourly: DataFrame, first: int, last: int, fade: float = FADE) -> DataFrame:
+    """Expected events per wiki for each of the 24 hours after hour ``last``: the faded mean of that time on earlier days.
+
+    ``hourly`` has wiki, hour (from the epoch) and events; hours without a row count as 0. ``first`` is the
+    first hour of the data. The last hour may be incomplete, so it isn't learned from.
+    """
+    ahead = F.pmod(F.col("hour") - last - 1, F.lit(DAY_H)) + last + 1
+    days = (ahead - F.col("hour")) / DAY_H
+    past = hourly.where(F.col("hour") < last).groupBy("wiki", ahead.alias("hour")).agg(
+        F.sum(F.col("events") * F.pow(F.lit(fade), days)).alias("sum"))
+    # The weights of all days with that hour, those without events among them.
+    weights = [sum(fade ** ((hour - past_hour) / DAY_H) for past_hour in range(hour - DAY_H, first - 1, -DAY_H) if past_hour < last)
+               for hour in range(last + 1, last + 1 + DAY_H)]
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), (F.col("hour") - last - 1).cast("int"))
+    hours = hourly.select("wiki").distinct().select("wiki", F.explode(F.sequence(F.lit(last + 1), F.lit(last + DAY_H))).alias("hour"))
+    out = hours.withColumn("hour", F.col("hour").cast("long")).join(past, ["wiki", "hour"], "left")
+    return out.select("wiki", F.timestamp_seconds(F.col("hour") * HOUR_S).alias("hour_start"),
+                      F.coalesce(F.try_divide("sum", weight), F.lit(0.0)).alias("expected_events"))
+
+
+def human_events_hourly(records: DataFrame) -> DataFrame:
+    """Human events per wiki and hour of record time, hours counted from the epoch."""
+    human = parse_records(records, fields=["bot", "type", "wiki"], keep=("timestamp",)).where(is_human() & F.col("wiki").isNotNull())
+    return human.groupBy("wiki", F.floor(F.unix_seconds("record_time") / HOUR_S).alias("hour")).agg(F.count(F.lit(1)).alias("events"))
+
+
+def forecast(records: DataFrame) -> DataFrame:
+    """``hourly_forecast`` for the day after the latest of the records."""
+    hour = F.floor(F.unix_seconds("timestamp") / HOUR_S)
+    first, last = records.agg(F.min(hour), F.max(hour)).first()
+    return hourly_forecast(human_events_hourly(records), first or 0, last or 0)
+
+
+def wiki_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected human events per wiki for each of the 24 hours after the latest record."""
+    return forecast(read_records(spark, data_dir))
+
+
 #: Log2 of the entries a sketch keeps: exact up to 16,384 users, then within about 1% (one standard error).
 SKETCH_LOG2 = 14
 

@@ -39,7 +39,7 @@ _NAMES = {
     pages: ["current_page_table", "edit_war_pages", "page_state_history", "log_action_page_state"],
     revisions: ["revision_chains"],
     influence: ["editor_page_influence"],
-    levels: ["wiki_activity_levels", "wiki_editor_overlap"],
+    levels: ["wiki_activity_levels", "wiki_activity_forecast", "wiki_editor_overlap"],
 }
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {

@@ -99,6 +99,31 @@ def test_wiki_levels_cover_all_hours_and_pages(spark):
     assert per_wiki == Counter(wiki for wiki, _, _ in titles)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_forecast_beats_repeating_the_day_before(spark, scale):
+    records = read_records(spark, scale_dir(scale))
+    last = records.agg(F.max(F.floor(F.unix_seconds("timestamp") / 3600))).first()[0]
+    start = last - 24
+    counts = {(r["wiki"], r["hour"]): r["events"] for r in levels.human_events_hourly(records).collect()}
+    known = records.where(F.unix_seconds("timestamp") < start * 3600)
+    got = {(r["wiki"], int(r["hour_start"].timestamp()) // 3600): r["expected_events"] for r in levels.forecast(known).collect()}
+    wikis = {w for w, _ in counts}
+    hours = range(start, start + 24)
+    assert {h for _, h in got} == set(hours) and min(got.values()) >= 0
+    error = sum(abs(counts.get((w, h), 0) - got.get((w, h), 0)) for w in wikis for h in hours)
+    naive = sum(abs(counts.get((w, h), 0) - counts.get((w, h - 24), 0)) for w in wikis for h in hours)
+    assert error <= naive
+
+
+def test_forecast_of_a_steady_day_repeats_it(spark):
+    rows = [("a", h, 1 + h % 24) for h in range(100, 300)] + [("b", 150, 5)]
+    got = {(r["wiki"], int(r["hour_start"].timestamp()) // 3600): r["expected_events"] for r in levels.hourly_forecast(
+        spark.createDataFrame(rows, "wiki string, hour long, events long"), 100, 299).collect()}
+    assert len(got) == 48
+    assert all(got["a", h] == pytest.approx(1 + h % 24) for h in range(300, 324))
+    assert sum(got["b", h] > 0 for h in range(300, 324)) == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_editor_overlap_within_bounds(spark, scale):
     users = defaultdict(set)
