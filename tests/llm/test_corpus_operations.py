@@ -176,6 +176,43 @@ def test_secrets_in_made_up_texts(spark):
     assert got[4]["spans"] == got[5]["spans"] == got[6]["spans"] == ""
 
 
+def test_secrets_tell_keys_from_names(spark):
+    # The names and keys are made up for the test.
+    rng = random.Random(5)
+    parts = ("sensor orbit chunk merge parser cursor drawer banner footer sidebar gradient kernel driver volume replica shard "
+             "tablet broker tenant ledger refund coupon basket voucher campaign segment cohort revenue btn ctx pkg env").split()
+    names = []
+    while len(names) < 300:
+        words = rng.choices(parts, k=rng.randint(3, 6))
+        name = rng.choice(["_".join(words) + f"_v{rng.randint(1, 9)}", "/".join(words) + f"/{rng.randint(1990, 2027)}",
+                           "".join(w.title() for w in words) + str(rng.randint(1, 99))])
+        names += [name] if len(name) >= 20 else []
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    alphabets = (letters + letters.upper() + "0123456789+/", letters + "0123456789", letters.upper() + "234567")
+    keys = ["".join(rng.choices(alphabets[i % 3], k=rng.randint(20, 48))) + "7" for i in range(90)]
+    got = secrets.find_secrets(_documents(spark, [f"see {x} here" for x in names + keys])).where("n_random > 0").collect()
+    found = {r["doc_id"] for r in got}
+    assert sum(i < len(names) for i in found) <= len(names) // 100
+    assert sum(i >= len(names) for i in found) >= 0.9 * len(keys)
+
+
+def test_known_secrets_match_plain_regular_expressions(spark):
+    # Random arrangements of made-up pieces; one text has more hits than are gathered at once.
+    assign = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
+    pieces = ["password", "Token", "api_key", "=", ": ", "'", '"', " ", "é𝄞", "\n", "hunter2x", "AKIA", "Q7" * 7, "0a" * 16, "f", ".", "-"]
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(400)] + ["".join(rng.choices(pieces, k=8000))]
+    for row in secrets.find_secrets(_documents(spark, texts)).collect():
+        text = texts[row["doc_id"]]
+        spans = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m.group(2)) >= 8]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m.group()) >= 16]
+        spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m.group()) >= 32]
+        listed = ",".join(f"{('assign', 'access', 'hex')[kind]}:{a}:{b}" for a, kind, b in sorted(spans))
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest(), text[:300]
+        added = [tuple(map(int, x.split(":")[1:])) for x in row["spans"].split(",") if x.startswith("random")]
+        assert not any(a < end and start < b for a, b in added for start, _, end in spans)
+
+
 def test_personal_data_patterns_match_plain_regular_expressions():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
