@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -277,6 +278,30 @@ def test_nearest_codes_match_brute_force(spark):
     assert found == want
 
 
+def test_nearest_codes_across_blocks_match_brute_force(spark):
+    rng = np.random.default_rng(3)
+    # More than one 64-bit number a code; half of the vectors are near others.
+    signs = rng.choice((-1.0, 1.0), (900, 70))
+    signs[450:] = signs[:450] * rng.choice((-1.0, 1.0), (450, 70), p=(0.05, 0.95))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(signs)], "vec_id long, embedding array<float>")
+    got = code_search.nearest_codes(rows, rows.where("vec_id % 20 = 0"), 4, block_codes=250).collect()
+    want = set()
+    for q in range(0, 900, 20):
+        near = sorted((int((signs[q] != v).sum()), i) for i, v in enumerate(signs) if i != q)
+        want |= {(q, rank, i, d) for rank, (d, i) in enumerate(near[:4], 1)}
+    assert {tuple(r) for r in got} == want
+
+
+def test_lookups_stay_few_where_an_index_is_large():
+    """A query of a hundred thousand codes compares itself with a part of them only."""
+    rows = np.random.default_rng(5).integers(0, 1 << 16, (100_000, 4)).astype(np.uint16)
+    index, limit = code_search.WordIndex(rows, 4), np.full(50, 64)
+    found = [x for at in range(4) for x in index.within(rows[:50], at, np.array([0], np.uint16), limit)]
+    assert sum(len(query) for query, _, _ in found) < 50 * 50
+    assert {(q, c) for query, code, distance in found for q, c in zip(query[distance == 0], code[distance == 0])} == {
+        (i, i) for i in range(50)}
+
+
 def test_page_language_uses_text_and_other_evidence(spark):
     words = {"xx": ["blor", "wemp", "tisk"], "yy": ["auno", "eila", "ouni"]}
     texts = [(i, " ".join(random.Random(i).choices(words[c], k=40)), c) for i, c in enumerate(["xx", "yy"] * 20)]
