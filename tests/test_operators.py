@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from changelens.functions.decode import flatten_event, parse_events, parse_payloads
 from changelens.functions.predicates import exclude_bots, exclude_types, is_human
+from changelens.operators.components import materialize
+from changelens.operators.scratch import temporary_tables
 from changelens.operators.windows import sliding_counts, tumbling_counts
 from changelens.plans import type_counts
 from changelens.sources.events import parsed_events
@@ -115,3 +118,16 @@ def test_gap_sessions_join_at_exactly_the_gap(spark):
     df = spark.createDataFrame([("u", t) for t in (0, 1800, 5000, 6801, 6801)], "user string, t long")
     got = sorted(tuple(r) for r in gap_sessions(df, ["user"], "t", 1800).collect())
     assert got == [("u", 0, 1800, 2), ("u", 5000, 5000, 1), ("u", 6801, 6801, 2)]
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f for folder in disk.localDirs() for f in Path(folder.getPath()).rglob("shuffle_*")}
+
+    counts, before = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), shuffled()
+    with temporary_tables(spark) as save:
+        save(counts)
+    materialize(counts)
+    assert shuffled() <= before
