@@ -7,7 +7,8 @@ one survives unchanged. The first half of the segments is counted from the start
 of the line and the second half from its end. Some intact segment then has no more
 edits on its outer side than there are segments there, which bounds how far it can
 have moved. The segments of the shorter line are looked up by length class, number
-and content at just those places of the longer one.
+and content at just those places of the longer one. What is looked up of a wide segment
+starts at a space near its beginning, so most of those places share one look-up.
 
 Most lines of a large group of similar lines are near the earliest of them. They are
 compared with that one first, and only lines it doesn't settle meet the others.
@@ -40,28 +41,42 @@ def _edits(size: Column, spread: int) -> Column:
     return F.floor(F.sqrt(size / spread)).cast("int")
 
 
+def _part(text: str, start: Column, length: Column) -> Column:
+    """Substring that doesn't count its way through a long text if each of its characters is one byte."""
+    one_byte = F.octet_length(text) == F.col("size")
+    return F.when(one_byte, F.substring(F.col(text).cast("binary"), start, length).cast("string")).otherwise(
+        F.substring(text, start, length))
+
+
 #: Segments are looked up in rounds by how far they can have moved, so that only one round's keys are on disk.
-ROUNDS = ((0, 2), (3, 5), (6, None))
+ROUNDS = ((0, 2), (3, None))
 
 
 def _segments(cut: DataFrame, moves: tuple[int, int | None], moved: bool) -> DataFrame:
     """``id, key`` of the lines' segments in their length class; with ``moved``, at all places they can have moved to.
 
-    Only segments that can have moved by as many places as ``moves`` says (from, to).
+    Only segments that can have moved by as many places as ``moves`` says (from, to). The key of a wide segment
+    starts at its first space, if one of its first ``slack`` + 1 characters is one, and is ``slack`` characters shorter.
     """
-    k, width = F.col("k"), F.col("width")
+    k, width, place = F.col("k"), F.col("width"), F.col("place")
     left = k * 2 <= F.col("edits")
     reach = F.when(left, k).otherwise(F.col("edits") - k)
     start = F.when(left, k * width).otherwise(F.col("size") - (F.col("edits") - k + 1) * width)
     wanted = reach >= moves[0] if moves[1] is None else reach.between(*moves)
     each = cut.select("*", F.explode(F.sequence(F.lit(0), "edits")).alias("k")).where(wanted)
-    if not moved:
-        return each.select("id", F.xxhash64("edits", "k", F.substring("line", start + 1, width)).alias("key"))
     # Cut from the segment's surroundings: finding a place in a long line takes longer.
-    around = each.select("id", "edits", "k", "width", reach.alias("reach"),
-                         F.substring("line", start - reach + 1, width + reach * 2).alias("around"))
+    around = each.withColumn("reach", reach if moved else F.lit(0)).select(
+        "id", "edits", "k", "width", "reach", F.greatest(F.lit(0), F.floor((width - 12) / 2)).cast("int").alias("slack"),
+        _part("line", start - F.col("reach") + 1, width + F.col("reach") * 2).alias("around"))
     places = around.select("*", F.explode(F.sequence(F.lit(1), F.col("reach") * 2 + 1)).alias("place"))
-    return places.select("id", F.xxhash64("edits", "k", F.substring("around", F.col("place"), width)).alias("key"))
+
+    def space(place: Column) -> Column:
+        return F.call_function("locate", F.lit(" "), "around", place)
+
+    # A place whose first space is also that of the place before it would give the same key again.
+    new = places.where(~space(place - 1).between(place, place + F.col("slack") - 1))
+    word = F.when(space(place).between(place, place + F.col("slack")), space(place)).otherwise(place)
+    return new.select("id", F.xxhash64("edits", "k", F.substring("around", word, width - F.col("slack"))).alias("key"))
 
 
 def _near(pairs: DataFrame, texts: DataFrame, spread: int) -> DataFrame:
@@ -75,19 +90,19 @@ def _near(pairs: DataFrame, texts: DataFrame, spread: int) -> DataFrame:
 def late_lines(texts: DataFrame, save: Callable[[DataFrame], DataFrame], spread: int = SPREAD) -> DataFrame:
     """Ids of the lines that are a few edits away from a line that occurs earlier.
 
-    ``texts`` has each different line once: id, line and first, its earliest place.
+    ``texts`` has each different line once: id, line, its size in characters and first, its earliest place.
     ``save`` writes intermediate tables, which the result still reads.
     """
-    places = texts.select("id", "first", F.length("line").alias("size"))
+    places = texts.select("id", "first", "size")
     # A length class holds the lines with equally many edits; the shorter line may be in the class below.
     most = _edits(F.col("size"), spread)
     classes = F.when(F.col("size") - most + 1 < most * most * spread, F.array(most, most - 1)).otherwise(F.array(most))
     shortest = F.greatest(F.col("edits") * F.col("edits") * spread, F.lit(MIN_CHARS))
-    cut = texts.withColumn("size", F.length("line")).select("id", "line", "size", F.explode(classes).alias("edits")).withColumn(
+    cut = texts.select("id", "line", "size", F.explode(classes).alias("edits")).withColumn(
         "width", F.floor(shortest / (F.col("edits") + 1)).cast("int"))
     long_found, short_found = [], []
     for moves in ROUNDS:
-        owned = _segments(cut.where(F.col("edits") == most), moves, False)
+        owned = save(_segments(cut.where(F.col("edits") == most), moves, False))
         owners = owned.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"))
         found = save(_segments(cut, moves, True).join(owners.hint("shuffle_hash"), "key").where("id != a or id != b").select(
             "key", "id").distinct())
@@ -97,6 +112,8 @@ def late_lines(texts: DataFrame, save: Callable[[DataFrame], DataFrame], spread:
     shorter = save(reduce(DataFrame.unionByName, short_found).join(places, "id"))
 
     members = longer.unionByName(shorter)
+    # Most lines share no segment with another, so their texts needn't be shuffled with the pairs.
+    texts = save(texts.select("id", "line").join(members.select("id").distinct(), "id", "left_semi"))
     earliest = members.groupBy("key").agg(F.min(F.struct("first", "id", "size")).alias("e"))
     close = F.abs(F.col("size") - F.col("other_size")) <= _edits(F.least("size", "other_size"), spread)
     heads = earliest.select("key", F.col("e.id").alias("other"), F.col("e.size").alias("other_size"))
@@ -106,7 +123,7 @@ def late_lines(texts: DataFrame, save: Callable[[DataFrame], DataFrame], spread:
         others = others.select("key", F.col("id").alias("other"), F.col("first").alias("earlier"), F.col("size").alias("other_size"))
         return later.join(settled, "id", "left_anti").join(others, "key").where("earlier < first").where(close).select("id", "other")
 
-    rest = _near(against(longer, shorter).unionByName(against(shorter, longer)), texts, spread)
+    rest = save(_near(against(longer, shorter).unionByName(against(shorter, longer)), texts, spread))
     return settled.unionByName(rest)
 
 
@@ -124,8 +141,8 @@ def repeated_lines(documents: DataFrame, spread: int = SPREAD) -> DataFrame:
         firsts = save(lines.groupBy("h").agg(
             F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"),
             F.first(F.when(F.length("line") >= MIN_CHARS, F.col("line"))).alias("line"))
-            .withColumn("id", F.monotonically_increasing_id()))
-        late = late_lines(firsts.where(F.col("line").isNotNull()).select("id", "first", "line"), save, spread).withColumn("late", F.lit(True))
+            .withColumns({"id": F.monotonically_increasing_id(), "size": F.length("line")}))
+        late = late_lines(firsts.where(F.col("line").isNotNull()).select("id", "first", "line", "size"), save, spread).withColumn("late", F.lit(True))
         marked = firsts.select("id", "h", "first", "copies").join(late, "id", "left").where("copies > 1 or late")
         gone = lines.select("doc_id", "n", "h").join(marked, "h").where(F.col("late").isNotNull() | (place != F.col("first")))
         return materialize(gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("n")).alias("removed")))

@@ -134,6 +134,27 @@ def test_longer_lines_may_differ_in_more_places(spark):
         j < i and _edits(x, y) <= math.isqrt(min(len(x), len(y)) // line_dedup.SPREAD) for j, y in long)}
 
 
+def test_one_unchanged_part_of_a_long_line_is_enough(spark):
+    texts, parts = [], 11
+    for part in range(parts):
+        for style, change in enumerate((str, lambda t: t.replace(" ", ""), lambda t: t.replace("a", "é"))):
+            line = change(_text(900 + 3 * part + style, 140))[:400]
+            assert len(line) == 400
+            cuts = [line[i * 400 // parts:(i + 1) * 400 // parts] for i in range(parts)]
+            texts += [line, "".join(c if i == part else c[:18] + "+" + c[18:] for i, c in enumerate(cuts))]
+    got = {r["doc_id"] for r in line_dedup.repeated_lines(_documents(spark, texts)).collect()}
+    assert got == set(range(1, len(texts), 2))
+
+
+def test_places_before_the_same_word_share_a_look_up(spark):
+    line = _text(5, 140)[:400]
+    cut = spark.createDataFrame([(1, line, 400, 10, 36)], "id long, line string, size int, edits int, width int")
+    keys = line_dedup._segments(cut, (0, None), True)
+    # Eleven segments have 61 places in all.
+    assert 11 <= keys.count() <= 30
+    assert line_dedup._segments(cut, (0, None), False).join(keys, "key", "left_anti").isEmpty()
+
+
 def test_benchmark_passages_are_found_with_few_edits(spark):
     items = [_text(s, 30) for s in range(50, 54)]
     changed = items[1][:40] + "Q" + items[1][41:90] + items[1][91:]
