@@ -6,9 +6,11 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,26 @@ def test_passages_match_brute_force(spark):
         assert (got[i]["n_bytes"], got[i]["n_removed"], got[i]["n_spans"], got[i]["kept_sha256"]) == want
 
 
+def test_passages_are_hashed_in_little_memory():
+    texts = pa.array([_text(seed, 300) for seed in range(2000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000), pa.int64()), texts], ["row", "text"])
+    list(passages._stretches(400, [batch.slice(0, 1)]))  # fills the cache of hash powers
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in passages._stretches(400, [batch])) > 2000
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_passages_reach_the_workers_in_small_batches(spark, monkeypatch):
+    name, sizes = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    before, search = spark.conf.get(name), passages._repeated_windows
+    monkeypatch.setattr(passages, "_repeated_windows", lambda *args: sizes.append(spark.conf.get(name)) or search(*args))
+    passages.remove_repeated_passages(_documents(spark, [_text(1, 100)] * 2))
+    assert (sizes, spark.conf.get(name)) == (["1m"], before)
+
+
 def _parts(text):
     words = text.lower().split()
     shingles = [tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))] if words else []
