@@ -12,7 +12,8 @@ starts at a space near its beginning, so most of those places share one look-up.
 
 Most lines of a large group of similar lines are near the earliest of them. They are
 compared with that one first, and only lines it doesn't settle meet the others.
-Every pair is verified by a banded edit distance. Everything runs as SQL expressions.
+Pairs whose letter counts differ by more than the edits could change are left out.
+Every other pair is verified by a banded edit distance. Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -79,6 +80,32 @@ def _segments(cut: DataFrame, moves: tuple[int, int | None], moved: bool) -> Dat
     return new.select("id", F.xxhash64("edits", "k", F.substring("around", word, width - F.col("slack"))).alias("key"))
 
 
+#: Characters that are counted, eight for each number of ``_letters``.
+LETTERS = ("etaoinsh", "rdlcumwf", "gypbvk .")
+#: Bits for a count modulo 16, one of which changes from each count to the next.
+_COUNT_BITS = [(1 << n) - 1 if n <= 8 else 256 - (1 << n - 8) for n in range(16)]
+
+
+def _letters(line: str) -> Column:
+    """Numbers that differ in at most as many bits as the counts of some characters of two lines differ."""
+    def bits(character: str) -> Column:
+        count = F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(character), F.lit("")))
+        return F.get(F.array(*[F.lit(b).cast("long") for b in _COUNT_BITS]), count % 16)
+
+    return F.struct(*[reduce(Column.bitwiseOR, [F.shiftleft(bits(c), 8 * i) for i, c in enumerate(group)]).alias(f"l{n}")
+                      for n, group in enumerate(LETTERS)])
+
+
+def _close(spread: int) -> Column:
+    """Whether size and letters of two lines allow them to be within the edits of the shorter one.
+
+    An edit changes at most two counts by one, and only one if it changes the size.
+    """
+    edits, gap = _edits(F.least("size", "other_size"), spread), F.abs(F.col("size") - F.col("other_size"))
+    differ = sum(F.bit_count(F.col(f"letters.l{n}").bitwiseXOR(F.col(f"other_letters.l{n}"))) for n in range(len(LETTERS)))
+    return (gap <= edits) & (differ <= edits * 2 - gap)
+
+
 def _near(pairs: DataFrame, texts: DataFrame, spread: int) -> DataFrame:
     """Ids of the pairs (id, other) whose lines are within the edits of the shorter one."""
     both = pairs.distinct().join(texts.select("id", "line"), "id").join(
@@ -93,7 +120,6 @@ def late_lines(texts: DataFrame, save: Callable[[DataFrame], DataFrame], spread:
     ``texts`` has each different line once: id, line, its size in characters and first, its earliest place.
     ``save`` writes intermediate tables, which the result still reads.
     """
-    places = texts.select("id", "first", "size")
     # A length class holds the lines with equally many edits; the shorter line may be in the class below.
     most = _edits(F.col("size"), spread)
     classes = F.when(F.col("size") - most + 1 < most * most * spread, F.array(most, most - 1)).otherwise(F.array(most))
@@ -108,19 +134,23 @@ def late_lines(texts: DataFrame, save: Callable[[DataFrame], DataFrame], spread:
             "key", "id").distinct())
         long_found.append(found)
         short_found.append(save(owned.join(found.select("key").distinct(), "key", "left_semi")))
+    # Most lines share no segment with another, so their texts needn't be shuffled with the pairs.
+    found = reduce(DataFrame.unionByName, long_found + short_found).select("id").distinct()
+    texts = save(texts.select("id", "first", "size", "line").join(found, "id", "left_semi").withColumn("letters", _letters("line")))
+    places = texts.drop("line")
     longer = save(reduce(DataFrame.unionByName, long_found).join(places, "id"))
     shorter = save(reduce(DataFrame.unionByName, short_found).join(places, "id"))
 
     members = longer.unionByName(shorter)
-    # Most lines share no segment with another, so their texts needn't be shuffled with the pairs.
-    texts = save(texts.select("id", "line").join(members.select("id").distinct(), "id", "left_semi"))
-    earliest = members.groupBy("key").agg(F.min(F.struct("first", "id", "size")).alias("e"))
-    close = F.abs(F.col("size") - F.col("other_size")) <= _edits(F.least("size", "other_size"), spread)
-    heads = earliest.select("key", F.col("e.id").alias("other"), F.col("e.size").alias("other_size"))
+    close = _close(spread)
+    earliest = members.groupBy("key").agg(F.min(F.struct("first", "id", "size", "letters")).alias("e"))
+    heads = earliest.select(
+        "key", F.col("e.id").alias("other"), F.col("e.size").alias("other_size"), F.col("e.letters").alias("other_letters"))
     settled = save(_near(members.join(heads, "key").where("id != other").where(close).select("id", "other"), texts, spread))
 
     def against(later: DataFrame, others: DataFrame) -> DataFrame:
-        others = others.select("key", F.col("id").alias("other"), F.col("first").alias("earlier"), F.col("size").alias("other_size"))
+        others = others.select("key", F.col("id").alias("other"), F.col("first").alias("earlier"),
+                               F.col("size").alias("other_size"), F.col("letters").alias("other_letters"))
         return later.join(settled, "id", "left_anti").join(others, "key").where("earlier < first").where(close).select("id", "other")
 
     rest = save(_near(against(longer, shorter).unionByName(against(shorter, longer)), texts, spread))

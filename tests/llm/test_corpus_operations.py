@@ -177,6 +177,35 @@ def test_places_before_the_same_word_share_a_look_up(spark):
     assert line_dedup._segments(cut, (0, None), False).join(keys, "key", "left_anti").isEmpty()
 
 
+def test_lines_with_other_letters_are_not_compared(spark, monkeypatch):
+    rng, lines = random.Random(8), []
+    for _ in range(80):
+        words = _text(7, 60).split()
+        for at in rng.sample(range(60), 4):
+            words[at] = rng.choice(WORDS)
+        lines.append(" ".join(words))
+    compared, near = [], line_dedup._near
+    monkeypatch.setattr(line_dedup, "_near", lambda pairs, *rest: compared.append(pairs.distinct().count()) or near(pairs, *rest))
+    assert line_dedup.repeated_lines(_documents(spark, lines)).count() < 8
+    assert sum(compared) < 80 * 79 / 2 / 3
+
+
+def test_letters_allow_every_line_within_the_edits(spark):
+    rng, rows = random.Random(6), []
+    for seed in range(400):
+        line, edits = _text(seed, 5 + seed % 90), seed % 12
+        other = line
+        for _ in range(edits):
+            at = rng.randrange(len(other))
+            other = other[:at] + rng.choice("eat é") * rng.randrange(2) + other[at + rng.randrange(2):]
+        rows.append((line, other, len(line), len(other), edits))
+    pairs = spark.createDataFrame(rows, "line string, other string, size int, other_size int, edits int").withColumns(
+        {"letters": line_dedup._letters("line"), "other_letters": line_dedup._letters("other")})
+    near = pairs.where(F.col("edits") <= line_dedup._edits(F.least("size", "other_size"), line_dedup.SPREAD))
+    assert near.count() > 200
+    assert near.where(~line_dedup._close(line_dedup.SPREAD)).isEmpty()
+
+
 def test_benchmark_passages_are_found_with_few_edits(spark):
     items = [_text(s, 30) for s in range(50, 54)]
     changed = items[1][:40] + "Q" + items[1][41:90] + items[1][91:]
